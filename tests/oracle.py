@@ -30,14 +30,13 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(v, digits):
-    if v is None:
+    if v is None or v is pd.NA or v is pd.NaT:
         return None
-    if isinstance(v, float) and math.isnan(v):
-        return None
-    if isinstance(v, (np.floating, float)):
-        return round(float(v), digits)
-    if isinstance(v, (np.integer,)):
-        return int(v)
+    if isinstance(v, (bool, np.bool_)):
+        return bool(v)
+    if isinstance(v, (np.floating, float, np.integer, int)):
+        f = float(v)
+        return None if math.isnan(f) else round(f, digits)
     if isinstance(v, (list, tuple, np.ndarray)):
         return tuple(_norm(x, digits) for x in v)
     if isinstance(v, dict):
