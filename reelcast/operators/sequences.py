@@ -78,30 +78,31 @@ def recent_history(inter: DataFrame, length: int = 50) -> DataFrame:
 
 def crop_history(samples: DataFrame, prob: float = 0.2, seed: int = 42,
                  keys: Sequence[str] = ("user_id", "target_movie_id", "ts"),
-                 col: str = "history") -> DataFrame:
+                 cols: Sequence[str] = ("history",)) -> DataFrame:
     """Randomly drop the oldest part of a history.
 
     With probability ``prob`` (drawn from the row's keys) and if the history
     has L > 1 real items, the oldest c items go, c uniform in
     1..max(1, L // 2); the survivors shift left and zeros fill the right end.
-    ``cropped`` flags changed rows and ``n_cropped`` holds c.
+    Parallel arrays in ``cols`` (items first, then their genres) are cut
+    alike.  ``cropped`` flags changed rows and ``n_cropped`` holds c.
     """
-    h = F.col(col)
-    length = F.size(h)
+    h = F.col(cols[0])
     real = F.size(F.filter(h, lambda x: x != 0))
-    start = length - real  # zeros before the first real item
-    draw = uniform(seed, "crop", *keys)
+    start = F.size(h) - real  # zeros before the first real item
     span = F.greatest(F.lit(1), F.floor(real / 2))
     c = (F.floor(uniform(seed, "crop-count", *keys) * span) + 1).cast("int")
-    do = (draw < F.lit(float(prob))) & (real > 1)
-    cropped = F.concat(F.slice(h, F.lit(1), start),
-                       F.slice(h, start + c + 1, real - c),
-                       F.array_repeat(F.lit(0).cast("long"), c))
-    return (samples.withColumn("_c", c).withColumn("_do", do)
-            .withColumn(col, F.when(F.col("_do"), cropped).otherwise(h))
-            .withColumn("cropped", F.col("_do"))
+    do = (uniform(seed, "crop", *keys) < F.lit(float(prob))) & (real > 1)
+    out = samples.withColumn("_c", c).withColumn("_do", do).withColumn("_start", start).withColumn("_real", real)
+    for col in cols:
+        x = F.col(col)
+        cut = F.concat(F.slice(x, F.lit(1), F.col("_start")),
+                       F.slice(x, F.col("_start") + F.col("_c") + 1, F.col("_real") - F.col("_c")),
+                       F.array_repeat(F.lit(0).cast("long"), F.col("_c")))
+        out = out.withColumn(col, F.when(F.col("_do"), cut).otherwise(x))
+    return (out.withColumn("cropped", F.col("_do"))
             .withColumn("n_cropped", F.when(F.col("_do"), F.col("_c")).otherwise(F.lit(0)))
-            .drop("_c", "_do"))
+            .drop("_c", "_do", "_start", "_real"))
 
 
 def mask_history(samples: DataFrame, ratio: float = 0.15, seed: int = 42,
