@@ -31,6 +31,6 @@ def norm_category(col: str | Column = "category") -> Column:
 
 
 def norm_parent(parent: str | Column = "parent_category", category: str | Column = "category") -> Column:
-    """Trimmed, lower-cased parent; a missing parent is the category itself."""
+    """Trimmed, lower-cased parent; a null parent is the category itself."""
     p = F.lower(F.trim(_c(parent)))
-    return F.when(p.isNull() | (p == ""), norm_category(category)).otherwise(p)
+    return F.when(p.isNull(), norm_category(category)).otherwise(p)
