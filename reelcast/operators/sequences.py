@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from reelcast.functions.hashing import uniform
 from reelcast.functions.ranking import dense_index, rank_within
 from reelcast.operators.splits import number_interactions
+from reelcast.session import scratch_path
 
 DEFAULT_BLOCK_ROWS = 1_000_000
 
@@ -130,50 +131,119 @@ def mask_history(samples: DataFrame, ratio: float = 0.15, seed: int = 42,
 
 
 def sample_negatives(positives: DataFrame, inter: DataFrame, n_neg: int = 4, seed: int = 42,
-                     keys: Sequence[str] = ("user_id", "target_movie_id", "ts")) -> DataFrame:
-    """Draw ``n_neg`` distinct unseen movies per positive sample, exactly.
-
-    Movies of all interactions are numbered 0..N-1.  For a user whose sorted
-    excluded indices are s_0 < s_1 < ..., the r-th (0-based) allowed index is
-    r + #{j : s_j - j <= r}; each draw picks r uniformly below the number of
-    allowed indices and adds the pick to the excluded set, so draws never
-    repeat and no retry is needed.  When the allowed set runs out the pick is
+                     keys: Sequence[str] = ("user_id", "target_movie_id", "ts"),
+                     rounds: int = 4) -> DataFrame:
+    """Draw ``n_neg`` distinct unseen movies per positive sample, uniformly and exactly.
+
+    The pool of a user is every movie of ``inter`` that the user has not
+    rated.  Users whose pool is at least half the catalogue draw by rejection:
+    each round hashes a batch of candidate movies per unfinished sample, drops
+    seen ones with an anti-join on (user, movie) and keeps the first new ones
+    in draw order.  Users with a smaller pool, and the rare samples still
+    short after ``rounds`` rounds, draw exactly from an explicit list of their
+    unseen movies, built from the gaps between their seen ids; its size is at
+    most the user's own number of ratings.  When a pool runs out the pick is
     movie 0.  Output: the positive row (label 1) and its negatives (label 0),
     each carrying every input column, with ``movie_id`` the row's movie.
     """
-    universe = dense_index(inter, "movie_id", "midx")
-    n_items = universe.agg(F.count(F.lit(1)).alias("n_items"))
-    seen = (inter.select("user_id", "movie_id").distinct()
-            .join(universe, "movie_id")
-            .groupBy("user_id").agg(F.array_sort(F.collect_list("midx")).alias("_seen")))
+    spark = positives.sparkSession
+    keys = list(keys)
+    root = scratch_path(spark, "negatives")
+    dense_index(inter, "movie_id", "midx").write.mode("errorifexists").parquet(f"{root}/universe")
+    universe = spark.read.parquet(f"{root}/universe")
+    n_items = universe.count()
+    seen = inter.select("user_id", "movie_id").distinct().join(universe, "movie_id").select("user_id", "midx")
+    pools = seen.groupBy("user_id").agg((F.lit(n_items) - F.count(F.lit(1))).alias("pool"))
+    samples = (positives.select(*keys).distinct()
+               .join(pools, "user_id", "left")
+               .withColumn("pool", F.coalesce(F.col("pool"), F.lit(n_items)).cast("long")))
+    roomy = (F.col("pool") * 2 >= F.lit(n_items)) & (F.col("pool") >= F.lit(2 * n_neg))
+    samples.write.mode("errorifexists").parquet(f"{root}/samples")
+    samples = spark.read.parquet(f"{root}/samples")
+
+    picked_parts = []
+    pending = samples.where(roomy).select(*keys)
+    for r in range(rounds):
+        if pending.isEmpty():
+            break
+        draws = 2 * n_neg << r
+        cand = (pending.select(*keys, F.explode(F.sequence(F.lit(0), F.lit(draws - 1))).alias("a"))
+                .withColumn("midx", F.floor(uniform(seed, "negative", *keys, F.lit(r), "a")
+                                            * F.lit(n_items)).cast("int"))
+                .join(seen, ["user_id", "midx"], "left_anti"))
+        taken = None
+        if picked_parts:
+            taken = spark.read.parquet(*picked_parts)
+            cand = cand.join(taken.select(*keys, "midx"), keys + ["midx"], "left_anti")
+        cand = cand.groupBy(*keys, "midx").agg(F.min("a").alias("a"))
+        have = (taken.groupBy(*keys).agg(F.count(F.lit(1)).alias("have")) if taken is not None
+                else pending.withColumn("have", F.lit(0).cast("long")))
+        order = Window.partitionBy(*keys).orderBy("a", "midx")
+        got = (cand.join(have, keys, "left").withColumn("have", F.coalesce("have", F.lit(0)))
+               .withColumn("slot", F.col("have") + F.row_number().over(order) - 1)
+               .where(F.col("slot") < n_neg).select(*keys, "slot", "midx"))
+        part = f"{root}/round{r}"
+        got.write.mode("errorifexists").parquet(part)
+        picked_parts.append(part)
+        counts = spark.read.parquet(*picked_parts).groupBy(*keys).agg(F.count(F.lit(1)).alias("c"))
+        pending = pending.join(counts.where(F.col("c") >= n_neg), keys, "left_anti")
+        pending.write.mode("errorifexists").parquet(f"{root}/pending{r}")
+        pending = spark.read.parquet(f"{root}/pending{r}")
+
+    # exact draws from explicit pools: small pools, and samples still short after the rounds
+    exact = samples.where(~roomy).select(*keys, "pool")
+    if picked_parts:
+        done = spark.read.parquet(*picked_parts).select(*keys).distinct()
+        leftover = (samples.where(roomy).join(done, keys, "left_anti").select(*keys, "pool"))
+        exact = exact.unionByName(leftover)
+    exact_picks = _draw_from_pools(exact, seen, n_items, n_neg, seed, keys)
+    picks = exact_picks if not picked_parts else exact_picks.unionByName(
+        spark.read.parquet(*picked_parts).select(*keys, "slot", "midx"))
+
+    negatives = (picks.join(universe, "midx", "left")
+                 .withColumn("movie_id", F.coalesce(F.col("movie_id"), F.lit(0).cast("long")))
+                 .select(*keys, "slot", "movie_id"))
+    neg_rows = (positives.join(negatives, keys).drop("slot").withColumn("label", F.lit(0)))
+    pos_rows = positives.withColumn("movie_id", F.col(keys[1])).withColumn("label", F.lit(1))
+    return pos_rows.unionByName(neg_rows)
+
+
+def _draw_from_pools(samples: DataFrame, seen: DataFrame, n_items: int, n_neg: int, seed: int,
+                     keys: list[str]) -> DataFrame:
+    """Exact draws without replacement from each user's explicit unseen list.
+
+    Seen ids s_1 < ... < s_c of a user, with sentinels s_0 = -1 and
+    s_(c+1) = N, leave the gaps (s_j, s_(j+1)); an unseen id x in gap j has
+    pool rank x - j.  Draw k picks rank r_k uniform below pool - k and steps
+    over earlier picks, so picks are distinct; slots beyond the pool get -1.
+    """
+    users = samples.select("user_id").distinct()
+    mine = seen.join(users, "user_id", "left_semi")
+    numbered = rank_within(mine, ["user_id"], ["midx"], rank_col="j", count_col="c")
+    counts = (users.join(numbered.select("user_id", "c").distinct(), "user_id", "left")
+              .withColumn("c", F.coalesce(F.col("c"), F.lit(0).cast("long"))))
+    edges = (numbered.select("user_id", "j", "midx")
+             .unionByName(users.select("user_id", F.lit(0).cast("long").alias("j"), F.lit(-1).alias("midx")))
+             .unionByName(counts.select("user_id", (F.col("c") + 1).alias("j"), F.lit(n_items).alias("midx"))))
+    nxt = edges.select("user_id", (F.col("j") - 1).alias("j"), F.col("midx").alias("next_midx"))
+    pool_list = (edges.join(nxt, ["user_id", "j"])
+                 .where(F.col("next_midx") > F.col("midx") + 1)
+                 .select("user_id", "j", F.explode(F.sequence(F.col("midx") + 1, F.col("next_midx") - 1)).alias("midx"))
+                 .select("user_id", (F.col("midx") - F.col("j")).alias("prank"), "midx"))
 
     key_cols = [F.col(k) for k in keys]
 
     def step(acc, k):
-        excl = acc["excl"]
-        allowed = F.col("n_items") - F.size(excl)
-        r = F.floor(uniform(seed, "negative", *key_cols, k) * allowed).cast("long")
-        shifted = F.transform(excl, lambda s, j: s - j)
-        pick = r + F.size(F.filter(shifted, lambda d: d <= r))
-        ok = allowed > 0
-        return F.struct(
-            F.when(ok, F.array_sort(F.concat(excl, F.array(pick)))).otherwise(excl).alias("excl"),
-            F.concat(acc["picks"], F.array(F.when(ok, pick).otherwise(F.lit(-1).cast("long")))).alias("picks"))
-
-    init = F.struct(F.col("_seen").alias("excl"),
-                    F.array().cast("array<long>").alias("picks"))
-    drawn = (positives.join(seen, "user_id", "left")
-             .withColumn("_seen", F.coalesce(F.col("_seen"), F.array().cast("array<long>")))
-             .crossJoin(F.broadcast(n_items))  # one row
-             .withColumn("_picks", F.aggregate(F.sequence(F.lit(0), F.lit(n_neg - 1)), init, step)["picks"])
-             .drop("_seen", "n_items"))
-    negatives = (drawn.select("*", F.explode("_picks").alias("midx")).drop("_picks")
-                 .join(universe, "midx", "left")
-                 .withColumn("movie_id", F.coalesce(F.col("movie_id"), F.lit(0).cast("long")))
-                 .drop("midx")
-                 .withColumn("label", F.lit(0)))
-    pos = drawn.drop("_picks").withColumn("movie_id", F.col("target_movie_id")).withColumn("label", F.lit(1))
-    return pos.unionByName(negatives)
+        left = F.col("pool") - k
+        r = F.floor(uniform(seed, "negative-exact", *key_cols, k) * left).cast("long")
+        pick = F.aggregate(F.array_sort(acc), r, lambda p, q: F.when(q <= p, p + 1).otherwise(p))
+        return F.concat(acc, F.array(F.when(left > 0, pick).otherwise(F.lit(-1).cast("long"))))
+
+    drawn = (samples.withColumn("_picks", F.aggregate(F.sequence(F.lit(0), F.lit(n_neg - 1)),
+                                                      F.array().cast("array<long>"), step))
+             .select(*keys, F.posexplode("_picks").alias("slot", "prank")))
+    return (drawn.join(pool_list, ["user_id", "prank"], "left")
+            .select(*keys, "slot", F.coalesce(F.col("midx"), F.lit(-1)).alias("midx")))
 
 
 def history_length_stats(samples: DataFrame, len_col: str = "history_len", full: int = 50) -> DataFrame:

@@ -1,0 +1,80 @@
+"""Every job with a SQL statement of its result: Spark's rows must equal DuckDB's.
+
+Each pair runs over the smallest tables and over the odd copy, which carries
+nulls, repeated rows and repeated keys.
+"""
+
+from __future__ import annotations
+
+import pytest
+from oracle import compare
+
+from reelcast.plans import channels, featurize, ingest, profiling, reranking, samples, splitting
+
+JOBS_WITH_SQL = [
+    (profiling.interaction_stats, profiling.INTERACTION_STATS_SQL),
+    (profiling.activity_summary, profiling.ACTIVITY_SUMMARY_SQL),
+    (profiling.activity_histogram, profiling.ACTIVITY_HISTOGRAM_SQL),
+    (profiling.activity_density, profiling.ACTIVITY_DENSITY_SQL),
+    (profiling.popularity_curve, profiling.POPULARITY_CURVE_SQL),
+    (profiling.head_share, profiling.HEAD_SHARE_SQL),
+    (profiling.popular_items, profiling.POPULAR_ITEMS_SQL),
+    (profiling.leave_last_split_summary, profiling.SPLIT_SUMMARY_SQL),
+    (splitting.split_leave_last, splitting.SPLIT_LEAVE_LAST_SQL),
+    (splitting.split_ratio, splitting.SPLIT_RATIO_SQL),
+    (splitting.ground_truth, splitting.GROUND_TRUTH_SQL),
+    (splitting.cold_users, splitting.COLD_USERS_SQL),
+    (splitting.seen_items, splitting.SEEN_ITEMS_SQL),
+    (splitting.recent_history, splitting.RECENT_HISTORY_SQL),
+    (splitting.interaction_matrix, splitting.INTERACTION_MATRIX_SQL),
+    (splitting.split_snapshot, splitting.SPLIT_SNAPSHOT_SQL),
+    (channels.read_candidate_lists, channels.READ_CANDIDATE_LISTS_SQL),
+    (channels.export_candidate_lists, channels.EXPORT_CANDIDATE_LISTS_SQL),
+    (channels.recall_at_k, channels.RECALL_AT_K_SQL),
+    (channels.coverage, channels.COVERAGE_SQL),
+    (channels.exposure_gini, channels.EXPOSURE_GINI_SQL),
+    (channels.compare_channels, channels.COMPARE_CHANNELS_SQL),
+    (channels.user_alignment, channels.USER_ALIGNMENT_SQL),
+    (channels.item_overlap, channels.ITEM_OVERLAP_SQL),
+    (channels.exclusive_items, channels.EXCLUSIVE_ITEMS_SQL),
+    (channels.exposure_curve, channels.EXPOSURE_CURVE_SQL),
+    (channels.merge_candidates, channels.MERGE_CANDIDATES_SQL),
+    (channels.exclude_seen, channels.EXCLUDE_SEEN_SQL),
+    (featurize.build_feature_table, featurize.BUILD_FEATURE_TABLE_SQL),
+    (featurize.label_encode_ids, featurize.LABEL_ENCODE_IDS_SQL),
+    (featurize.genre_vocabulary, featurize.GENRE_VOCABULARY_SQL),
+    (featurize.encode_movie_genres, featurize.ENCODE_MOVIE_GENRES_SQL),
+    (featurize.count_features, featurize.COUNT_FEATURES_SQL),
+    (featurize.quantile_buckets, featurize.QUANTILE_BUCKETS_SQL),
+    (featurize.rank_buckets, featurize.RANK_BUCKETS_SQL),
+    (featurize.feature_config, featurize.FEATURE_CONFIG_SQL),
+    (featurize.ranking_dataset, featurize.RANKING_DATASET_SQL),
+    (featurize.label_balance, featurize.LABEL_BALANCE_SQL),
+    (samples.build_sequences, samples.BUILD_SEQUENCES_SQL),
+    (samples.split_three_way, samples.SPLIT_THREE_WAY_SQL),
+    (samples.history_length_stats, samples.HISTORY_LENGTH_STATS_SQL),
+    (reranking.category_profile, reranking.CATEGORY_PROFILE_SQL),
+    (reranking.score_summary, reranking.SCORE_SUMMARY_SQL),
+    (reranking.parse_rankings, reranking.PARSE_RANKINGS_SQL),
+    (reranking.validate_rankings, reranking.VALIDATE_RANKINGS_SQL),
+    (reranking.apply_rankings, reranking.APPLY_RANKINGS_SQL),
+    (reranking.interleave_categories, reranking.INTERLEAVE_CATEGORIES_SQL),
+    (reranking.category_diversity, reranking.CATEGORY_DIVERSITY_SQL),
+    (reranking.intra_list_distance, reranking.INTRA_LIST_DISTANCE_SQL),
+    (ingest.ingest_rating_lines, ingest.INGEST_RATING_LINES_SQL),
+    (ingest.load_viewers, ingest.LOAD_VIEWERS_SQL),
+    (ingest.clean_ratings, ingest.CLEAN_RATINGS_SQL),
+    (ingest.latest_ratings, ingest.LATEST_RATINGS_SQL),
+    (ingest.current_feature_records, ingest.CURRENT_FEATURE_RECORDS_SQL),
+    (ingest.user_feature_lookup, ingest.USER_FEATURE_LOOKUP_SQL),
+    (ingest.item_feature_lookup, ingest.ITEM_FEATURE_LOOKUP_SQL),
+    (ingest.item_dense_features, ingest.ITEM_DENSE_FEATURES_SQL),
+    (ingest.user_dense_features, ingest.USER_DENSE_FEATURES_SQL),
+    (ingest.validate_requests, ingest.VALIDATE_REQUESTS_SQL),
+]
+
+
+@pytest.mark.parametrize("job, sql", JOBS_WITH_SQL, ids=[j.__name__ for j, _ in JOBS_WITH_SQL])
+def test_job_matches_sql(spark, folder, job, sql):
+    ok, message = compare(job(spark, folder), sql, folder)
+    assert ok, message
