@@ -79,14 +79,15 @@ def recent_history(inter: DataFrame, length: int = 50) -> DataFrame:
 
 def crop_history(samples: DataFrame, prob: float = 0.2, seed: int = 42,
                  keys: Sequence[str] = ("user_id", "target_movie_id", "ts"),
-                 cols: Sequence[str] = ("history",)) -> DataFrame:
+                 cols: Sequence[str] = ("history",), only: F.Column | None = None) -> DataFrame:
     """Randomly drop the oldest part of a history.
 
     With probability ``prob`` (drawn from the row's keys) and if the history
     has L > 1 real items, the oldest c items go, c uniform in
     1..max(1, L // 2); the survivors shift left and zeros fill the right end.
     Parallel arrays in ``cols`` (items first, then their genres) are cut
-    alike.  ``cropped`` flags changed rows and ``n_cropped`` holds c.
+    alike.  ``cropped`` flags changed rows and ``n_cropped`` holds c.  Rows
+    outside ``only`` (when given) stay as they are.
     """
     h = F.col(cols[0])
     real = F.size(F.filter(h, lambda x: x != 0))
@@ -94,6 +95,8 @@ def crop_history(samples: DataFrame, prob: float = 0.2, seed: int = 42,
     span = F.greatest(F.lit(1), F.floor(real / 2))
     c = (F.floor(uniform(seed, "crop-count", *keys) * span) + 1).cast("int")
     do = (uniform(seed, "crop", *keys) < F.lit(float(prob))) & (real > 1)
+    if only is not None:
+        do = do & F.coalesce(only, F.lit(False))
     out = samples.withColumn("_c", c).withColumn("_do", do).withColumn("_start", start).withColumn("_real", real)
     for col in cols:
         x = F.col(col)
@@ -108,12 +111,13 @@ def crop_history(samples: DataFrame, prob: float = 0.2, seed: int = 42,
 
 def mask_history(samples: DataFrame, ratio: float = 0.15, seed: int = 42,
                  keys: Sequence[str] = ("user_id", "target_movie_id", "ts"),
-                 cols: Sequence[str] = ("history",)) -> DataFrame:
+                 cols: Sequence[str] = ("history",), only: F.Column | None = None) -> DataFrame:
     """Zero each real position independently with probability ``ratio``.
 
     The draw depends on the row's keys and the position only, so parallel
     arrays (``cols``: items and their genres) are masked together.
-    ``n_masked`` counts zeroed positions of the first array.
+    ``n_masked`` counts zeroed positions of the first array.  Rows outside
+    ``only`` (when given) stay as they are.
     """
     first = cols[0]
     key_cols = [F.col(k) for k in keys]
@@ -122,6 +126,9 @@ def mask_history(samples: DataFrame, ratio: float = 0.15, seed: int = 42,
         return uniform(seed, "mask", *key_cols, i) < F.lit(float(ratio))
 
     mask = F.transform(F.col(first), lambda x, i: (x != 0) & masked_at(i))
+    if only is not None:
+        mask = F.when(F.coalesce(only, F.lit(False)), mask).otherwise(
+            F.transform(F.col(first), lambda x: F.lit(False)))
     out = samples.withColumn("_mask", mask)
     for c in cols:
         out = out.withColumn(c, F.zip_with(F.col(c), F.col("_mask"),
