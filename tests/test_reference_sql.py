@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 from oracle import compare
 
-from reelcast.plans import channels, featurize, ingest, profiling, reranking, samples, splitting
+from reelcast.plans import channels, featurize, ingest, profiling, reranking, samples, splitting, training
 
 JOBS_WITH_SQL = [
     (profiling.interaction_stats, profiling.INTERACTION_STATS_SQL),
@@ -71,6 +71,9 @@ JOBS_WITH_SQL = [
     (ingest.item_dense_features, ingest.ITEM_DENSE_FEATURES_SQL),
     (ingest.user_dense_features, ingest.USER_DENSE_FEATURES_SQL),
     (ingest.validate_requests, ingest.VALIDATE_REQUESTS_SQL),
+    (training.smooth_metrics, training.SMOOTH_METRICS_SQL),
+    (training.metric_stability, training.METRIC_STABILITY_SQL),
+    (training.convergence_report, training.CONVERGENCE_REPORT_SQL),
 ]
 
 
