@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 from oracle import compare
 
-from reelcast.plans import channels, featurize, ingest, profiling, reranking, samples, splitting, training
+from reelcast.plans import channels, featurize, ingest, profiling, reranking, retrieval, samples, splitting, training
 
 JOBS_WITH_SQL = [
     (profiling.interaction_stats, profiling.INTERACTION_STATS_SQL),
@@ -74,6 +74,8 @@ JOBS_WITH_SQL = [
     (training.smooth_metrics, training.SMOOTH_METRICS_SQL),
     (training.metric_stability, training.METRIC_STABILITY_SQL),
     (training.convergence_report, training.CONVERGENCE_REPORT_SQL),
+    (retrieval.normalize_vectors, retrieval.NORMALIZE_VECTORS_SQL),
+    (retrieval.similar_movies_exact, retrieval.SIMILAR_MOVIES_EXACT_SQL),
 ]
 
 
