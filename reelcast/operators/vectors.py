@@ -22,6 +22,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelcast.session import ship_package
+
 TIE_DECIMALS = 12
 DEFAULT_BLOCK_ROWS = 2048
 
@@ -91,6 +93,7 @@ def block_top_k(queries: DataFrame, items: DataFrame, k: int = 10, group_col: st
     without ``group_col`` every query searches all items.  A query may appear
     in several groups (its probed lists).  Output: qid, rank 1..k, iid, score.
     """
+    ship_package(queries.sparkSession)
     g = group_col or "_grp"
     if group_col is None:
         queries = queries.withColumn(g, F.lit(0))
@@ -128,6 +131,7 @@ def nearest_lists(vectors: DataFrame, centroids: np.ndarray, n: int, id_col: str
     The centroid matrix (lists x dimensions) travels with the task closure;
     its size is fixed by the index, not by the data.
     """
+    ship_package(vectors.sparkSession)
     cmat = np.asarray(centroids, dtype=np.float64)
     n = min(n, len(cmat))
 
@@ -166,3 +170,42 @@ def fit_centroids(unit: DataFrame, nlist: int = 100, seed: int = 42, max_iter: i
     centres = np.asarray(model.clusterCenters(), dtype=np.float64)
     norms = np.linalg.norm(centres, axis=1, keepdims=True)
     return centres / np.where(norms == 0, 1.0, norms)
+
+
+def top_k_unseen(queries: DataFrame, items: DataFrame, seen: DataFrame, k: int, root: str,
+                 block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+    """Exact top ``k`` items per query among those not in ``seen`` (qid, iid).
+
+    Search the top ``k2`` (first 2k), drop seen items with an anti-join, and
+    keep the queries that still have ``k`` items (or whose search covered the
+    whole catalogue); the rest search again with ``k2`` four times larger.
+    A query's last search is at most four times its own seen count plus 4k,
+    so no fixed candidate cap is needed.  Rounds are written under ``root``.
+    """
+    spark = queries.sparkSession
+    n_items = items.count()
+    pending = queries
+    found: list[str] = []
+    depth, r = 2 * k, 0
+    while True:
+        top = block_top_k(pending, items, depth, exclude_self=False, block_rows=block_rows)
+        unseen = top.join(seen, ["qid", "iid"], "left_anti")
+        enough = (unseen.groupBy("qid").agg(F.count(F.lit(1)).alias("_n"))
+                  .where((F.col("_n") >= k) | F.lit(depth >= n_items)).select("qid"))
+        done = unseen.join(enough, "qid", "left_semi") if depth < n_items else unseen
+        path = f"{root}/round{r}"
+        done.write.mode("errorifexists").parquet(path)
+        found.append(path)
+        if depth >= n_items:
+            break
+        pending = pending.join(spark.read.parquet(path).select("qid").distinct(), "qid", "left_anti")
+        pending.write.mode("errorifexists").parquet(f"{root}/pending{r}")
+        pending = spark.read.parquet(f"{root}/pending{r}")
+        if pending.isEmpty():
+            break
+        depth, r = depth * 4, r + 1
+    best = Window.partitionBy("qid").orderBy(F.round("score", TIE_DECIMALS).desc(), "iid")
+    return (spark.read.parquet(*found)
+            .withColumn("rank", F.row_number().over(best))
+            .where(F.col("rank") <= k)
+            .select("qid", F.col("rank").cast("int").alias("rank"), "iid", "score"))

@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 from oracle import compare
 
-from reelcast.plans import channels, featurize, ingest, profiling, reranking, retrieval, samples, splitting, training
+from reelcast.plans import channels, featurize, ingest, profiling, reranking, retrieval, samples, scoring, semantic, splitting, training
 
 JOBS_WITH_SQL = [
     (profiling.interaction_stats, profiling.INTERACTION_STATS_SQL),
@@ -76,6 +76,12 @@ JOBS_WITH_SQL = [
     (training.convergence_report, training.CONVERGENCE_REPORT_SQL),
     (retrieval.normalize_vectors, retrieval.NORMALIZE_VECTORS_SQL),
     (retrieval.similar_movies_exact, retrieval.SIMILAR_MOVIES_EXACT_SQL),
+    (scoring.ranked_list_auc, scoring.RANKED_LIST_AUC_SQL),
+    (scoring.ranked_list_log_loss, scoring.RANKED_LIST_LOG_LOSS_SQL),
+    (scoring.fm_pairwise_term, scoring.FM_PAIRWISE_TERM_SQL),
+    (scoring.dice_transform, scoring.DICE_TRANSFORM_SQL),
+    (semantic.item_text, semantic.ITEM_TEXT_SQL),
+    (semantic.user_text, semantic.USER_TEXT_SQL),
 ]
 
 
