@@ -73,7 +73,7 @@ def test_als_recall_against_popularity(als_run):
 
 def test_als_job_writes_lists_and_recall(spark, als_run):
     root = spark.sparkContext.getCheckpointDir()
-    assert glob.glob(f"{root.removeprefix('file:')}/reelcast/als-*/snapshot/manifest/*.json")
+    assert glob.glob(f"{root.removeprefix('file:')}/reelcast/split-snapshot-*/manifest/*.json")
     assert glob.glob(f"{root.removeprefix('file:')}/reelcast/als-*/lists/channel=als/*.json")
     assert glob.glob(f"{root.removeprefix('file:')}/reelcast/als-*/recall/*.json")
 
