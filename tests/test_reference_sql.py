@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 from oracle import compare
 
-from reelcast.plans import channels, featurize, ingest, profiling, reranking, retrieval, samples, scoring, semantic, splitting, training
+from reelcast.plans import channels, featurize, ingest, profiling, reranking, retrieval, samples, scoring, semantic, splitting, streams, training
 
 JOBS_WITH_SQL = [
     (profiling.interaction_stats, profiling.INTERACTION_STATS_SQL),
@@ -82,6 +82,8 @@ JOBS_WITH_SQL = [
     (scoring.dice_transform, scoring.DICE_TRANSFORM_SQL),
     (semantic.item_text, semantic.ITEM_TEXT_SQL),
     (semantic.user_text, semantic.USER_TEXT_SQL),
+    (streams.ratings_stream_ingest, streams.RATINGS_STREAM_INGEST_SQL),
+    (streams.request_stream_validation, streams.REQUEST_STREAM_VALIDATION_SQL),
 ]
 
 
