@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 from oracle import compare
 
-from reelcast.plans import channels, featurize, ingest, profiling, reranking, retrieval, samples, scoring, semantic, splitting, streams, training
+from reelcast.plans import channels, featurize, history, ingest, profiling, reranking, retrieval, samples, scoring, semantic, splitting, streams, training
 
 JOBS_WITH_SQL = [
     (profiling.interaction_stats, profiling.INTERACTION_STATS_SQL),
@@ -84,6 +84,8 @@ JOBS_WITH_SQL = [
     (semantic.user_text, semantic.USER_TEXT_SQL),
     (streams.ratings_stream_ingest, streams.RATINGS_STREAM_INGEST_SQL),
     (streams.request_stream_validation, streams.REQUEST_STREAM_VALIDATION_SQL),
+    (history.search_history, history.SEARCH_HISTORY_SQL),
+    (history.history_match_stats, history.HISTORY_MATCH_STATS_SQL),
 ]
 
 
