@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelcast.operators import generation
 from reelcast.operators import rerank as rr
+from reelcast.session import scratch_path
 from reelcast.sources.tables import read_table
 
 
@@ -28,6 +30,14 @@ def build_rerank_prompts(spark: SparkSession, folder: str) -> DataFrame:
     return rr.build_prompts(_lists(spark, folder))
 
 
+def generate_replies(spark: SparkSession, folder: str, make_backend=None) -> DataFrame:
+    """Replies of a text backend to every list's rerank prompt, with token counts; written, read back."""
+    prompts = rr.build_prompts(_lists(spark, folder))
+    path = scratch_path(spark, "replies")
+    generation.generate(prompts, "list_id", make_backend).write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
 def parse_rankings(spark: SparkSession, folder: str) -> DataFrame:
     return rr.parse_rankings(_replies(spark, folder))
 

@@ -39,3 +39,41 @@ def test_dice_uses_given_statistics(spark):
     assert out[2] is None
     assert out[1][0] == 0.0
     assert abs(out[1][1] - 2.0 / (1 + math.exp(-2.0 / math.sqrt(1 + 1e-8)))) < 1e-12
+
+
+def test_attention_without_softmax_keeps_strength():
+    import numpy as np
+
+    from reelcast.operators.rankers import attention_interest
+
+    rng = np.random.default_rng(1)
+    layers = [rng.normal(size=(8, 5)), rng.normal(size=(5, 3)), rng.normal(size=(3, 1))]
+    q = rng.normal(size=(2, 2))
+    keys = rng.normal(size=(2, 3, 2))
+    mask = np.array([[1, 1, 0], [0, 0, 0]], dtype=float)
+    got = attention_interest(q, keys, mask, layers)
+    want = np.zeros(2)
+    for t in range(2):
+        x = np.concatenate([q[0], keys[0, t], q[0] - keys[0, t], q[0] * keys[0, t]])
+        h = np.maximum(np.maximum(x @ layers[0], 0) @ layers[1], 0) @ layers[2]
+        want += h[0] * keys[0, t]
+    assert np.allclose(got[0], want)
+    assert np.allclose(got[1], 0.0)
+    soft = attention_interest(q, keys, mask, layers, softmax=True)
+    assert np.allclose(soft[1], 0.0) and np.isfinite(soft).all()
+
+
+def test_generation_reports_a_failing_batch(spark):
+    from reelcast.operators.generation import generate
+
+    prompts = spark.createDataFrame([(1, "1. a\n2. b"), (2, "1. c")], "list_id long, prompt string")
+
+    def broken():
+        def run(texts, settings):
+            raise RuntimeError("backend down")  # made up for the test
+        return run
+
+    ok = {r.list_id: r for r in generate(prompts, "list_id").collect()}
+    assert ok[1].reply == "[1, 2]" and ok[2].reply == "[1]" and ok[1].error is None
+    bad = generate(prompts, "list_id", make_backend=broken).collect()
+    assert all(r.reply is None and "backend down" in r.error for r in bad)
