@@ -203,3 +203,26 @@ def exclude_seen(lists: DataFrame, seen: DataFrame, k: int = 50) -> DataFrame:
     w = Window.partitionBy("user_id").orderBy("pos")  # bounded by the list length
     return (kept.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
             .select("user_id", F.col("rank").cast("int").alias("rank"), "movie_id"))
+
+
+def ndcg_at_k(lists: DataFrame, truth: DataFrame, k: int = 50) -> DataFrame:
+    """Mean NDCG@k of each channel over users having truth and a list.
+
+    A hit at 1-based position p adds 1 / log2(p + 1); the ideal places all
+    truth movies first, min(|truth|, k) of them.  Users without a list are
+    skipped; a channel without such users scores 0.
+    """
+    sizes = truth.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_truth"))
+    scored = lists.join(sizes, "user_id")
+    hits = (scored.select("channel", "user_id", F.posexplode(F.slice("items", 1, k)).alias("p", "movie_id"))
+            .join(truth.select("user_id", "movie_id").distinct(), ["user_id", "movie_id"])
+            .groupBy("channel", "user_id").agg(F.sum(1.0 / F.log2(F.col("p") + 2.0)).alias("dcg")))
+    ideal = F.aggregate(F.sequence(F.lit(1), F.least(F.col("n_truth"), F.lit(k)).cast("int")), F.lit(0.0),
+                        lambda acc, i: acc + 1.0 / F.log2(i + 1.0))
+    per_user = (scored.select("channel", "user_id", ideal.alias("idcg"))
+                .join(hits, ["channel", "user_id"], "left")
+                .select("channel", (F.coalesce("dcg", F.lit(0.0)) / F.col("idcg")).alias("ndcg")))
+    per_channel = per_user.groupBy("channel").agg(F.avg("ndcg").alias("ndcg"), F.count(F.lit(1)).alias("n_users"))
+    return (lists.select("channel").distinct().join(per_channel, "channel", "left")
+            .select("channel", F.coalesce("ndcg", F.lit(0.0)).alias("ndcg"),
+                    F.coalesce("n_users", F.lit(0)).cast("long").alias("n_users")))

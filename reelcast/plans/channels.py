@@ -54,6 +54,12 @@ def recall_at_k(spark: SparkSession, folder: str) -> DataFrame:
     return cand.recall_at_k(_clean(spark, folder), truth, 50)
 
 
+def ndcg_at_k(spark: SparkSession, folder: str) -> DataFrame:
+    """NDCG at fifty of every channel against each user's held-out movie: recall weighted by position."""
+    truth = _ground_truth(split_leave_last(load_interactions(spark, folder)))
+    return cand.ndcg_at_k(_clean(spark, folder), truth, 50)
+
+
 def coverage(spark: SparkSession, folder: str) -> DataFrame:
     return cand.coverage(_clean(spark, folder), _movies(spark, folder, "movie_id"))
 
@@ -127,6 +133,20 @@ chans AS (SELECT DISTINCT channel FROM recall_lists)
 SELECT channel, COALESCE(AVG(recall), 0.0) AS recall, COUNT(recall)::BIGINT AS n_users
 FROM chans LEFT JOIN per_user USING (channel) GROUP BY channel"""
 
+NDCG_AT_K_SQL = f"""WITH {NUMBERED_CTE}, {LISTS_CTE},
+truth AS (SELECT DISTINCT user_id, movie_id FROM split WHERE split = 'test'
+  AND user_id IN (SELECT user_id FROM split WHERE split = 'train')),
+tsize AS (SELECT user_id, COUNT(*) AS n FROM truth GROUP BY user_id),
+per_user AS (
+  SELECT l.channel, l.user_id,
+    COALESCE((SELECT SUM(1.0 / log2(c.k + 1)) FROM clean c JOIN truth t ON t.user_id = c.user_id AND t.movie_id = c.movie_id
+     WHERE c.channel = l.channel AND c.user_id = l.user_id), 0.0)
+    / (SELECT SUM(1.0 / log2(i + 1)) FROM range(1, LEAST(ts.n, 50) + 1) r(i)) AS ndcg
+  FROM latest l JOIN tsize ts USING (user_id)),
+chans AS (SELECT DISTINCT channel FROM recall_lists)
+SELECT channel, COALESCE(AVG(ndcg), 0.0) AS ndcg, COUNT(ndcg)::BIGINT AS n_users
+FROM chans LEFT JOIN per_user USING (channel) GROUP BY channel"""
+
 COVERAGE_SQL = f"""WITH {LISTS_CTE},
 cov AS (SELECT channel, COUNT(DISTINCT movie_id) AS n FROM clean WHERE movie_id IN (SELECT movie_id FROM movies) GROUP BY channel),
 chans AS (SELECT DISTINCT channel FROM recall_lists)

@@ -86,6 +86,7 @@ JOBS_WITH_SQL = [
     (streams.request_stream_validation, streams.REQUEST_STREAM_VALIDATION_SQL),
     (history.search_history, history.SEARCH_HISTORY_SQL),
     (history.history_match_stats, history.HISTORY_MATCH_STATS_SQL),
+    (channels.ndcg_at_k, channels.NDCG_AT_K_SQL),
 ]
 
 
