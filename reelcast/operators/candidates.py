@@ -158,7 +158,7 @@ def exclusive_items(lists: DataFrame, movies: DataFrame, n: int = 15,
               .where((F.col("in_a") == 1) & (F.col("in_b") == 0))
               .select("movie_id").orderBy("movie_id").limit(n))  # a top-n report
     titled = only_a.join(movies.select("movie_id", "title"), "movie_id", "left")
-    ranked = titled.withColumn("rank", F.row_number().over(Window.orderBy("movie_id")).cast("int"))
+    ranked = titled.withColumn("rank", F.row_number().over(Window.orderBy("movie_id")).cast("int"))  # n rows
     title = F.coalesce(F.col("title"), F.format_string("Unknown (%d)", F.col("movie_id")))
     return ranked.select("rank", "movie_id", title.alias("title"))
 

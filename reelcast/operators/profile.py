@@ -104,6 +104,7 @@ def popularity_curve(inter: DataFrame, movies: DataFrame) -> DataFrame:
     counts = movie_counts(inter)
     ranked = rank_within(counts, [], [F.desc("n"), F.asc("movie_id")], rank_col="rank")
     levels = _levels(counts, "n")
+    # one row per distinct count value: at most about sqrt(2 * rows) of them, so one ordered task suffices
     w = Window.orderBy(F.desc("v")).rowsBetween(Window.unboundedPreceding, -1)
     levels = levels.select(
         F.col("v").alias("n"),
