@@ -99,7 +99,7 @@ def exclude_seen(spark: SparkSession, folder: str) -> DataFrame:
     return cand.exclude_seen(lists, seen, 50)
 
 
-# Reference SQL over the raw tables.
+# The results of the jobs stated in SQL over the raw tables.
 LISTS_CTE = """latest AS (
   SELECT channel, user_id, items FROM (
     SELECT *, ROW_NUMBER() OVER (PARTITION BY channel, user_id

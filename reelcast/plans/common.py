@@ -13,7 +13,7 @@ def load_interactions(spark: SparkSession, folder: str) -> DataFrame:
     return interactions(read_table(spark, folder, "ratings", "user_id", "movie_id", "rating", "ts"))
 
 
-# The same definitions in SQL, for reference queries over the raw tables.
+# The same definitions in SQL, for the SQL statements that check the jobs over the raw tables.
 INTERACTIONS_CTE = """inter AS (
   SELECT DISTINCT user_id, movie_id, rating, ts FROM ratings
   WHERE rating IN (1, 2, 3, 4, 5) AND ts IS NOT NULL)"""

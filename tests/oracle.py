@@ -1,4 +1,4 @@
-"""Compare a Spark result with a DuckDB reference query over the same Parquet tables."""
+"""Compare a Spark result with a DuckDB query over the same Parquet tables."""
 
 from __future__ import annotations
 
@@ -58,10 +58,10 @@ def compare(spark_df, sql: str, folder: str, digits: int = 6) -> tuple[bool, str
     cols = list(got.columns)
     missing = [c for c in cols if c not in want.columns]
     if missing:
-        return False, f"reference lacks columns {missing}"
+        return False, f"DuckDB result lacks columns {missing}"
     a, b = rows(got, cols, digits), rows(want, cols, digits)
     if a == b:
         return True, f"{len(a)} rows equal"
     sa, sb = set(a), set(b)
-    return False, (f"spark {len(a)} rows, reference {len(b)} rows; "
-                   f"only spark: {list(sa - sb)[:3]}; only reference: {list(sb - sa)[:3]}")
+    return False, (f"spark {len(a)} rows, duckdb {len(b)} rows; "
+                   f"only spark: {list(sa - sb)[:3]}; only duckdb: {list(sb - sa)[:3]}")
