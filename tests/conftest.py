@@ -29,7 +29,7 @@ def data_folder(name: str) -> str:
 
 @pytest.fixture(scope="session", params=["sf0.001", "odd"])
 def folder(request) -> str:
-    """Each table folder the reference-SQL checks run over: the smallest scale and the odd copy."""
+    """Each table folder the SQL checks run over: the smallest scale and the odd copy."""
     return data_folder(request.param)
 
 
