@@ -181,30 +181,33 @@ def rerank(lists: DataFrame, replies: DataFrame, k: int = 10) -> DataFrame:
     return model.unionByName(fallback)
 
 
-def _diversity_of(rows: DataFrame, k: int) -> DataFrame:
-    """Per list: distinct categories / k and mean pair distance, from category counts.
+def _diversity_of_arrays(per_list: DataFrame, col: str, k: int) -> DataFrame:
+    """Per list, from an array of (cat, parent) of its top k: distinct categories / k and mean pair distance.
 
-    Pairs of equal category are 0, of equal parent 0.5, others 1.  Counting
-    rows per category, per parent and per (category, parent) gives the pair
-    totals without forming pairs.
+    A pair of equal category is 0 apart, of equal parent 0.5, otherwise 1.
+    The array holds at most k entries, so the pairs are summed inside it.
     """
-    def pairs(c):
-        return c * (c - 1) / 2
-
-    n = rows.groupBy("list_id").agg(F.count(F.lit(1)).alias("n"),
-                                    F.countDistinct("cat").alias("n_categories"))
-    by_cat = rows.groupBy("list_id", "cat").count().groupBy("list_id").agg(F.sum(pairs(F.col("count"))).alias("c_eq"))
-    by_par = rows.groupBy("list_id", "parent").count().groupBy("list_id").agg(F.sum(pairs(F.col("count"))).alias("p_eq"))
-    by_both = (rows.groupBy("list_id", "cat", "parent").count().groupBy("list_id")
-               .agg(F.sum(pairs(F.col("count"))).alias("cp_eq")))
-    m = n.join(by_cat, "list_id").join(by_par, "list_id").join(by_both, "list_id")
-    total = pairs(F.col("n"))
-    half = F.col("p_eq") - F.col("cp_eq")
-    dist = 0.5 * half + (total - F.col("c_eq") - half)
-    return m.select("list_id", F.col("n_categories").cast("int"),
-                    (F.col("n_categories") / F.lit(float(k))).alias("diversity"),
-                    F.when(total > 0, dist / total).otherwise(F.lit(0.0)).alias("ild"),
-                    total.cast("int").alias("n_pairs"))
+    r = F.col(col)
+    n = F.size(r)
+
+    def dist_after(i):
+        return F.aggregate(F.slice(r, i + 2, F.greatest(n, F.lit(1))), F.lit(0.0),
+                           lambda acc, y: acc + F.when(y["cat"] == r[i]["cat"], 0.0)
+                           .when(y["parent"] == r[i]["parent"], 0.5).otherwise(1.0))
+
+    dist = F.aggregate(F.transform(F.sequence(F.lit(0), n - 1), dist_after), F.lit(0.0), lambda a, b: a + b)
+    total = n * (n - 1) / 2
+    n_categories = F.size(F.array_distinct(F.transform(r, lambda x: x["cat"])))
+    return per_list.select("list_id", n_categories.cast("int").alias("n_categories"),
+                           (n_categories / F.lit(float(k))).alias("diversity"),
+                           F.when(total > 0, dist / total).otherwise(F.lit(0.0)).alias("ild"),
+                           total.cast("int").alias("n_pairs"))
+
+
+def _diversity_of(rows: DataFrame, k: int) -> DataFrame:
+    """Diversity of each list's rows (already cut to the top k): one grouping per list."""
+    per_list = rows.groupBy("list_id").agg(F.collect_list(F.struct("cat", "parent")).alias("_r"))
+    return _diversity_of_arrays(per_list, "_r", k)
 
 
 def category_diversity(lists: DataFrame, k: int = 10) -> DataFrame:
@@ -218,9 +221,7 @@ def intra_list_distance(lists: DataFrame, k: int = 10) -> DataFrame:
 def diversity_report(lists: DataFrame, k: int = 10) -> DataFrame:
     """Diversity and intra-list distance of the top k before and after the scatter fallback."""
     before = _diversity_of(with_categories(top(lists, k)), k)
-    after_rows = (_scatter_arrays(lists, k, 2).select("list_id", F.explode("picks").alias("p"))
-                  .select("list_id", F.col("p.cat").alias("cat"), F.col("p.parent").alias("parent")))
-    after = _diversity_of(after_rows, k)
+    after = _diversity_of_arrays(_scatter_arrays(lists, k, 2), "picks", k)
     b = before.select("list_id", F.col("diversity").alias("div_before"), F.col("ild").alias("ild_before"))
     a = after.select("list_id", F.col("diversity").alias("div_after"), F.col("ild").alias("ild_after"))
     return (b.join(a, "list_id")
