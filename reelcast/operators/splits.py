@@ -55,6 +55,41 @@ def split_three_way(numbered: DataFrame, val_ratio: float = 0.1, test_ratio: flo
     return numbered.withColumn("split", split)
 
 
+def last_interactions(inter: DataFrame) -> DataFrame:
+    """Each user's last interaction (by ts, movie_id, rating) and the user's count n.
+
+    One grouped maximum with a map-side partial step: a hot user costs one
+    partial row per task, not a sorted partition.
+    """
+    return (inter.groupBy("user_id")
+            .agg(F.max(F.struct(*USER_ORDER)).alias("_last"), F.count(F.lit(1)).alias("n"))
+            .select("user_id", F.col("_last.movie_id").alias("movie_id"), F.col("_last.rating").alias("rating"),
+                    F.col("_last.ts").alias("ts"), "n"))
+
+
+def leave_last_parts(inter: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(train, test) of the leave-last split without numbering rows.
+
+    Test is each user's last interaction; train is every other interaction,
+    found with an anti-join on the event key.  Equal to
+    :func:`split_leave_last` with ``n_test = 1`` for distinct interactions.
+    """
+    last = last_interactions(inter)
+    test = last.select("user_id", "movie_id", "rating", "ts")
+    train = inter.join(test, ["user_id", "movie_id", "rating", "ts"], "left_anti")
+    return train, test
+
+
+def truth_of_last(inter: DataFrame) -> DataFrame:
+    """Ground truth of the leave-last split by aggregation: the last movie of users with a training row."""
+    return last_interactions(inter).where(F.col("n") >= 2).select("user_id", "movie_id")
+
+
+def single_interaction_users(inter: DataFrame) -> DataFrame:
+    """Cold users of the leave-last split: users whose only interaction is held out."""
+    return last_interactions(inter).where(F.col("n") == 1).select("user_id")
+
+
 def ground_truth(split: DataFrame) -> DataFrame:
     """Distinct held-out movies of test users that also have training rows."""
     train_users = split.where(F.col("split") == "train").select("user_id").distinct()

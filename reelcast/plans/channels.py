@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelcast.operators import candidates as cand
-from reelcast.operators.splits import ground_truth as _ground_truth
-from reelcast.operators.splits import split_leave_last
+from reelcast.operators.splits import truth_of_last
 from reelcast.plans.common import NUMBERED_CTE, load_interactions
 from reelcast.plans.splitting import seen_pairs
 from reelcast.session import scratch_path
@@ -50,13 +49,13 @@ def export_candidate_lists(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def recall_at_k(spark: SparkSession, folder: str) -> DataFrame:
-    truth = _ground_truth(split_leave_last(load_interactions(spark, folder)))
+    truth = truth_of_last(load_interactions(spark, folder))
     return cand.recall_at_k(_clean(spark, folder), truth, 50)
 
 
 def ndcg_at_k(spark: SparkSession, folder: str) -> DataFrame:
     """NDCG at fifty of every channel against each user's held-out movie: recall weighted by position."""
-    truth = _ground_truth(split_leave_last(load_interactions(spark, folder)))
+    truth = truth_of_last(load_interactions(spark, folder))
     return cand.ndcg_at_k(_clean(spark, folder), truth, 50)
 
 

@@ -22,8 +22,8 @@ def _movies(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _train(spark: SparkSession, folder: str) -> DataFrame:
-    split = splits.split_leave_last(load_interactions(spark, folder))
-    return split.where(F.col("split") == "train").select("user_id", "movie_id", "rating", "ts")
+    train, _ = splits.leave_last_parts(load_interactions(spark, folder))
+    return train
 
 
 def item_text(spark: SparkSession, folder: str) -> DataFrame:
@@ -53,10 +53,9 @@ def semantic_candidates(spark: SparkSession, folder: str, make_encoder=None, k:
     """
     root = scratch_path(spark, "semantic")
     inter = load_interactions(spark, folder)
-    split = splits.split_leave_last(inter)
-    truth = splits.ground_truth(split)
+    truth = splits.truth_of_last(inter)
     movies = _movies(spark, folder)
-    train = split.where(F.col("split") == "train").select("user_id", "movie_id", "rating", "ts")
+    train, _ = splits.leave_last_parts(inter)
     users = encoding.user_text(train, movies).join(truth.select("user_id").distinct(), "user_id", "left_semi")
     item_vecs = vec.unit_vectors(encoding.embed(encoding.item_text(movies), "movie_id", make_encoder))
     user_vecs = vec.unit_vectors(encoding.embed(users, "user_id", make_encoder), "user_id")
