@@ -163,3 +163,15 @@ def test_prompts_number_every_candidate(spark):
             pos = text.find(f"{row.rank}.", at + 1)
             assert pos > at and str(row.movie_id) in text[pos:pos + 200]
             at = pos
+
+
+def test_feature_table_reads_back_with_int_ids(spark):
+    from reelcast.plans import featurize
+
+    folder = data_folder("sf0.001")
+    written = featurize.build_feature_table(spark, folder)
+    path = written.inputFiles()[0].rsplit("/", 1)[0]
+    back = featurize.read_feature_table(spark, path)
+    types = dict(back.dtypes)
+    assert all(types[c] == "int" for c in featurize.ENCODED_INT_COLUMNS)
+    assert back.count() == written.count()
