@@ -81,7 +81,10 @@ def ship_package(spark: SparkSession) -> None:
 
     Operators that run Python on executors (Arrow-batched pandas functions)
     call this first.  The package is zipped once per SparkContext and added
-    with ``addPyFile``; Spark copies it to every executor.
+    with ``addPyFile``; Spark copies it to every executor, so the zip on the
+    driver is only the source of that copy and no executor reads the
+    driver's folder.  A deployment that already ships the package (for
+    example with ``--py-files``) loses nothing by the second copy.
     """
     sc = spark.sparkContext
     app = sc.applicationId
