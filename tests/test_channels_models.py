@@ -120,3 +120,20 @@ def test_embedding_is_batched_and_complete(spark):
     assert (out.vector.map(len) == 128).all()
     n_movies = spark.read.parquet(f"{folder}/movies.parquet").count()
     assert (out.side == "movie").sum() == n_movies
+
+
+def test_als_learns_planted_groups(spark):
+    # made-up interactions: users 1..30 rate movies 101..110, users 31..60 rate movies 201..210
+    rng = np.random.default_rng(0)
+    rows = []
+    for u in range(1, 61):
+        pool = range(101, 111) if u <= 30 else range(201, 211)
+        for i, m in enumerate(rng.choice(list(pool), 6, replace=False)):
+            rows.append((u, int(m), 4.0, 1000 + i))
+    train = spark.createDataFrame(rows, "user_id long, movie_id long, rating double, ts long")
+    users = spark.createDataFrame([(u,) for u in range(1, 61)], "user_id long")
+    found = als.als_candidates(train, users, scratch_path(spark, "test-als-planted"), k=3,
+                               rank=2, iterations=10).toPandas()
+    same_group = [(m < 200) == (u <= 30) for u, m in zip(found.user_id, found.movie_id)]
+    assert len(found) == 180
+    assert np.mean(same_group) > 0.95
