@@ -159,15 +159,15 @@ def fit_profiles(labelled: DataFrame, text_col: str = "text", lang_col: str = "l
     return Profiles(languages, codes, ranks, length)
 
 
-def identify(docs: DataFrame, profiles: Profiles, text_col: str = "text") -> DataFrame:
-    """Add ``lang_pred`` and ``score`` (0 to 1, higher for a closer profile) to every document.
+def identify(docs: DataFrame, profiles: Profiles, text_col: str = "text", names: tuple[str, str] = ("lang_pred", "score")) -> DataFrame:
+    """Add the language and its score (0 to 1, higher for a closer profile) to every document.
 
     A null text, or one without any letter, gets ``und`` and score 0; so does
     every text if no language was learned.  Equal distances go to the
-    language first in the alphabet.  Existing columns of the two names are
+    language first in the alphabet.  Existing columns of the two ``names`` are
     replaced.
     """
-    fields = [T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())]
+    fields = [T.StructField(names[0], T.StringType()), T.StructField(names[1], T.DoubleType())]
     return with_text_columns(docs, text_col, fields, lambda texts: predict(texts, profiles))
 
 
