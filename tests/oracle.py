@@ -12,6 +12,7 @@ import pandas as pd
 TABLES = (
     "ratings", "rating_lines", "movies", "viewers", "feature_records", "rec_requests",
     "recall_lists", "ranked_lists", "model_replies", "train_log", "movie_vectors",
+    "documents", "embeddings", "pages", "labels",
 )
 
 
