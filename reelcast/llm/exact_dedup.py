@@ -15,7 +15,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelcast.llm.storage import stored
+from reelcast.llm.storage import broadcast_if_small, stored
 from reelcast.sources.tables import read_table
 
 
@@ -70,7 +70,7 @@ def find_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     keyed = stored(texts.select("id", F.xxhash64("norm").alias("key"), F.sha2(F.col("norm").cast("binary"), 256).alias("text_sha256")),
                    "text-keys")
     suspects = build_index(keyed.select("key"), capacity).where("copies > 1").select("key")
-    copies = texts.withColumn("key", F.xxhash64("norm")).join(suspects, "key", "left_semi")
+    copies = stored(texts.withColumn("key", F.xxhash64("norm")).join(broadcast_if_small(suspects), "key", "left_semi"), "suspected-copies")
     groups = copies.groupBy("key", "norm").agg(F.max("id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
     decided = copies.join(groups.where("group_size > 1"), ["key", "norm"]).select("id", "keep_id", "group_size")
     out = keyed.join(decided, "id", "left")

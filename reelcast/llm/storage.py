@@ -9,6 +9,7 @@ from collections.abc import Callable, Iterator
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelcast.session import scratch_path, ship_package
@@ -25,6 +26,14 @@ def stored(df: DataFrame, name: str, partition_by: str | None = None) -> DataFra
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def broadcast_if_small(keys: DataFrame, most_rows: int = 2_000_000) -> DataFrame:
+    """Mark a written table of plain keys for broadcast if it has up to ``most_rows`` rows.
+
+    A larger one is left to a shuffle join.
+    """
+    return F.broadcast(keys) if keys.count() <= most_rows else keys
+
+
 def open_folder(uri: str) -> tuple[fs.FileSystem, str]:
     """The file system and inner path of a folder or file named by a URI or an absolute path."""
     return fs.FileSystem.from_uri(re.sub(r"^file:/(?!/)", "file:///", uri))
