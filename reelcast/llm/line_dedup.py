@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelcast.llm.storage import stored
+from reelcast.llm.storage import broadcast_if_small, stored
 from reelcast.llm.text_arrays import mix, range_hashes, runs, utf8, words
 from reelcast.session import ship_package
 from reelcast.sources.tables import read_table
@@ -87,7 +87,7 @@ def repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     chunks = stored(texts.mapInArrow(_chunk_rows(False, options), "id long, start long, stop long, key long"), "line-chunks")
     seen = chunks.groupBy("key").agg(F.count(F.lit(1)).alias("times"), F.min(F.struct("id", "start")).alias("first")).where("times > 1")
     seen = stored(seen, "repeated-chunks")
-    found = texts.mapInArrow(_chunk_rows(True, options), "key long, chunk binary").join(seen.select("key"), "key", "left_semi")
+    found = texts.mapInArrow(_chunk_rows(True, options), "key long, chunk binary").join(broadcast_if_small(seen.select("key")), "key", "left_semi")
     # one row for each distinct text of a key; partial aggregation leaves one a task
     equal = found.groupBy("key", "chunk").count().groupBy("key").agg(F.count(F.lit(1)).alias("texts")).where("texts = 1")
     first = seen.join(equal, "key").select("key", "first")
