@@ -5,7 +5,9 @@ one user or one movie may hold a third of all rows, so that task would hold a
 third of the data.  ``rank_within`` instead range-partitions on the group
 *and* the order keys, so a hot group is spread over many partitions, numbers
 rows inside each partition, and adds per-(partition, group) offsets taken
-from a small aggregate.  Without group columns the aggregate has at most one
+from a small aggregate.  The partitioned rows are written once to the
+checkpoint folder: the aggregate and the numbered rows then read the same
+partitions, whatever the optimizer does and whichever executors are lost.  Without group columns the aggregate has at most one
 row per partition and is broadcast; with group columns it has about one row
 per group, and the join is left to adaptive execution (broadcast when its
 measured size is small, a shuffle join otherwise).
@@ -21,7 +23,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelcast.session import shuffle_partitions
+from reelcast.session import scratch_path, shuffle_partitions
 
 _ID = "_rk_id"
 _PART = "_rk_part"
@@ -51,6 +53,9 @@ def rank_within(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[s
               .sortWithinPartitions(*keys)
               .withColumn(_ID, F.monotonically_increasing_id())
               .withColumn(_PART, F.shiftrightunsigned(F.col(_ID), 33)))
+    path = scratch_path(df.sparkSession, "ranked-partitions")
+    tagged.write.parquet(path)
+    tagged = df.sparkSession.read.schema(tagged.schema).parquet(path)
 
     renamed = [f"_rk_g{i}" for i in range(len(group_cols))]
     blocks = (tagged.groupBy(_PART, *[F.col(c).alias(r) for c, r in zip(group_cols, renamed)])

@@ -80,15 +80,15 @@ def activity_density(inter: DataFrame, points: int = 200) -> DataFrame:
         F.sum("c").alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi"),
         F.sum(F.col("c") * F.col("v")).alias("s1"), F.sum(F.col("c") * F.col("v") * F.col("v")).alias("s2"))
     n = F.col("n").cast("double")
-    var = (F.col("s2") - F.col("s1") * F.col("s1") / n) / (n - 1)
-    stats = stats.select("n", "lo", "hi", (F.sqrt(F.greatest(var, F.lit(0.0))) * F.pow(n, -0.2)).alias("h"))
+    var = F.try_divide(F.col("s2") - F.try_divide(F.col("s1") * F.col("s1"), n), n - 1)
+    stats = stats.select("n", "lo", "hi", F.when(var.isNotNull(), F.sqrt(F.greatest(var, F.lit(0.0))) * F.pow(n, -0.2)).alias("h"))
     step = F.when(F.lit(points) > 1, (F.col("hi") - F.col("lo")) / F.lit(points - 1)).otherwise(F.lit(0.0))
     grid_x = F.col("lo") + F.col("point") * step
     contrib = (levels.crossJoin(F.broadcast(stats))  # one row
                .select("*", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"))
                .select("point", "n", "h", grid_x.alias("x"),
-                       (F.col("c") * F.exp(-0.5 * F.pow((grid_x - F.col("v")) / F.col("h"), 2))).alias("k")))
-    dens = F.sum("k") / (F.first("n") * F.first("h") * F.lit((2 * 3.141592653589793) ** 0.5))
+                       (F.col("c") * F.exp(-0.5 * F.pow(F.try_divide(grid_x - F.col("v"), F.col("h")), 2))).alias("k")))
+    dens = F.try_divide(F.sum("k"), F.first("n") * F.first("h") * F.lit((2 * 3.141592653589793) ** 0.5))
     out = contrib.groupBy("point").agg(F.first("x").alias("x"), F.first("h").alias("h"), dens.alias("density"))
     return out.select(F.col("point").cast("int"), F.col("x").cast("double"),
                       F.when(F.col("h") > 0, F.col("density")).alias("density"))

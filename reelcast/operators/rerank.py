@@ -14,7 +14,7 @@ from reelcast.functions.text import norm_category, norm_parent
 
 FULL_WIDTH_DIGITS = "０１２３４５６７８９"  # U+FF10..U+FF19, read as 0-9
 IDEOGRAPHIC_SPACE = "　"
-BRACKET_LIST = r"\[\s*\d+(?:\s*,\s*\d+)*\s*\]"
+BRACKET_LIST = r"\[\s*+\d++(?:\s*+,\s*+\d++)*+\s*+\]"  # possessive, so that a long list needs no stack
 
 
 def with_categories(lists: DataFrame) -> DataFrame:

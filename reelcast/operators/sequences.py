@@ -200,12 +200,14 @@ def sample_negatives(positives: DataFrame, inter: DataFrame, n_neg: int = 4, see
     # exact draws from explicit pools: small pools, and samples still short after the rounds
     exact = samples.where(~roomy).select(*keys, "pool")
     if picked_parts:
-        done = spark.read.parquet(*picked_parts).select(*keys).distinct()
+        # samples with only some of their negatives are drawn anew as a whole
+        done = (spark.read.parquet(*picked_parts).groupBy(*keys).agg(F.count(F.lit(1)).alias("c"))
+                .where(F.col("c") >= n_neg).select(*keys))
         leftover = (samples.where(roomy).join(done, keys, "left_anti").select(*keys, "pool"))
         exact = exact.unionByName(leftover)
     exact_picks = _draw_from_pools(exact, seen, n_items, n_neg, seed, keys)
     picks = exact_picks if not picked_parts else exact_picks.unionByName(
-        spark.read.parquet(*picked_parts).select(*keys, "slot", "midx"))
+        spark.read.parquet(*picked_parts).join(done, keys, "left_semi").select(*keys, "slot", "midx"))
 
     negatives = (picks.join(universe, "midx", "left")
                  .withColumn("movie_id", F.coalesce(F.col("movie_id"), F.lit(0).cast("long")))

@@ -72,15 +72,18 @@ def stability(log: DataFrame, metric: str = "grad_norm", baseline: str = "din_fu
     above = (vals.join(p, "run").where(F.col("value") > F.col("p90")).select("run", "step"))
     first = rank_within(above, ["run"], ["step"], rank_col="_k").where(F.col("_k") <= n_spikes)
     spikes = first.groupBy("run").agg(F.sort_array(F.collect_list(F.col("step").cast("int"))).alias("spike_steps"))
-    base = per_run.where(F.col("run") == baseline).select(
-        F.col("std").alias("_bstd"), F.col("max").alias("_bmax"))
-    floor = F.lit(1e-8)
+    # one row in any case, of nulls without the baseline run
+    base = per_run.where(F.col("run") == baseline).agg(F.first("std").alias("_bstd"), F.first("max").alias("_bmax"))
+
+    def ratio(value: str, to: str) -> F.Column:
+        return F.when(F.col(to).isNotNull(), F.col(value) / F.greatest(F.col(to), F.lit(1e-8)))
+
     return (per_run.join(p, "run", "left").join(spikes, "run", "left")
-            .crossJoin(F.broadcast(base.limit(1)))  # the baseline's one row of statistics
+            .crossJoin(F.broadcast(base))
             .select("run", "mean", "std", "min", "max", "p90",
                     F.coalesce(F.col("spike_steps"), F.array().cast("array<int>")).alias("spike_steps"),
-                    (F.col("std") / F.greatest(F.col("_bstd"), floor)).alias("std_ratio"),
-                    (F.col("max") / F.greatest(F.col("_bmax"), floor)).alias("peak_ratio")))
+                    ratio("std", "_bstd").alias("std_ratio"),
+                    ratio("max", "_bmax").alias("peak_ratio")))
 
 
 def convergence(log: DataFrame, run_a: str = "din_full", run_b: str = "din_sim",

@@ -13,7 +13,7 @@ AGE_GROUPS = [1, 18, 25, 35, 45, 50, 56]  # the profile form's age-group codes
 def _title_case(token: F.Column) -> F.Column:
     """Lower-case, then upper-case the first letter and each letter after a hyphen."""
     parts = F.split(F.lower(token), "-", -1)
-    return F.array_join(F.transform(parts, lambda p: F.concat(F.upper(F.substring(p, 1, 1)), F.substring(p, 2, 1 << 20))), "-")
+    return F.array_join(F.transform(parts, lambda p: F.concat(F.upper(F.substring(p, 1, 1)), F.substring(p, F.lit(2), F.length(p)))), "-")
 
 
 def clean_catalogue(movies: DataFrame) -> DataFrame:
