@@ -246,7 +246,7 @@ def decode_ids(encoded: DataFrame, model_file: str, ids_col: str = "ids") -> Dat
         model = load_codec(SparkFiles.get(name)).model
         for batch in batches:
             for part in (batch[a : a + 256] for a in range(0, len(batch), 256)):
-                texts = [model.decode(ids.as_py()) if ids.is_valid else None for ids in part.column(at)]
+                texts = [model.decode(ids.values.to_numpy().tolist()) if ids.is_valid else None for ids in part.column(at)]
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], names=[*names, "decoded"])
 
     return kept.mapInArrow(decode, T.StructType([*kept.schema.fields, T.StructField("decoded", T.StringType())]))
