@@ -21,7 +21,7 @@ def test_ratio_cut_is_computed_in_doubles(spark):
 def test_constant_counts_fall_in_bucket_one(spark):
     rows = [(u, m, 4.0, 1) for u in range(1, 4) for m in range(1, 4)]
     inter = spark.createDataFrame(rows, "user_id long, movie_id long, rating double, ts long")
-    out = feat.add_quantile_buckets(feat.add_count_features(inter)).collect()
+    out = feat.add_quantile_buckets(inter).collect()
     assert {r.item_heat_bucket for r in out} == {1} and {r.user_activity_bucket for r in out} == {1}
 
 
