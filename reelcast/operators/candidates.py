@@ -205,6 +205,43 @@ def exclude_seen(lists: DataFrame, seen: DataFrame, k: int = 50) -> DataFrame:
             .select("user_id", F.col("rank").cast("int").alias("rank"), "movie_id"))
 
 
+def popular_unseen(users: DataFrame, seen: DataFrame, k: int = 50) -> DataFrame:
+    """The ``k`` movies with the most viewers that each of ``users`` has not rated: (user_id, movie_id).
+
+    ``seen``: distinct (user_id, movie_id).  Someone who rated s movies finds
+    k others among the k + s most popular ones, so only those are looked at.
+    """
+    viewers = seen.groupBy("movie_id").agg(F.count(F.lit(1)).alias("n"))
+    ranked = rank_within(viewers, [], [F.desc("n"), F.asc("movie_id")], rank_col="place").select("movie_id", "place")
+    mine = seen.join(users.select("user_id"), "user_id", "left_semi")
+    rated = mine.groupBy("user_id").agg(F.count(F.lit(1)).alias("s"))
+    places = (users.select("user_id").join(rated, "user_id", "left")
+              .select("user_id", F.explode(F.sequence(F.lit(1).cast("long"), F.coalesce("s", F.lit(0)) + k)).alias("place")))
+    unseen = places.join(ranked, "place").join(mine, ["user_id", "movie_id"], "left_anti")
+    w = Window.partitionBy("user_id").orderBy("place")  # bounded by the catalogue
+    return unseen.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k).select("user_id", "movie_id")
+
+
+def fusion_gain(lists: DataFrame, truth: DataFrame) -> DataFrame:
+    """Held-out movies that each channel finds, that it alone finds, and that all find together.
+
+    ``lists``: (channel, user_id, items), one row a channel and user.
+    ``truth``: one held-out (user_id, movie_id) a user.  Users with a held-out
+    movie and a list of any channel, even an empty one, are counted.
+    """
+    n_users = truth.join(lists.select("user_id"), "user_id", "left_semi").agg(F.count(F.lit(1)).alias("n_users"))
+    hits = (lists.join(truth, "user_id").where(F.array_contains("items", F.col("movie_id")))
+            .groupBy("user_id").agg(F.collect_set("channel").alias("found_by")))  # a few channels
+    fused = hits.agg(F.count(F.lit(1)).alias("fused_hits"))
+    per_channel = (hits.select(F.explode("found_by").alias("channel"), F.size("found_by").alias("n"))
+                   .groupBy("channel").agg(F.count(F.lit(1)).alias("hits"), F.count_if(F.col("n") == 1).alias("only_hits")))
+    share = lambda c: F.coalesce(F.try_divide(F.col(c), F.col("n_users")), F.lit(0.0))
+    return (lists.select("channel").distinct().join(per_channel, "channel", "left").fillna(0, ["hits", "only_hits"])
+            .crossJoin(F.broadcast(n_users)).crossJoin(F.broadcast(fused))  # one row each
+            .select("channel", "n_users", "hits", "only_hits", "fused_hits",
+                    share("hits").alias("recall"), share("fused_hits").alias("fused_recall")))
+
+
 def ndcg_at_k(lists: DataFrame, truth: DataFrame, k: int = 50) -> DataFrame:
     """Mean NDCG@k of each channel over users having truth and a list.
 

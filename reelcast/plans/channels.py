@@ -48,6 +48,32 @@ def export_candidate_lists(spark: SparkSession, folder: str) -> DataFrame:
             .withColumn("n_items", F.size("items").cast("int")))
 
 
+USERS_A_FILE = 10_000
+
+
+def write_list_objects(lists: DataFrame, path: str) -> None:
+    """Write each channel's lists as JSON objects ``{user_id: items}``, a file for every 10,000 user ids."""
+    block = F.floor(F.col("user_id") / USERS_A_FILE)
+    entry = F.struct(F.col("user_id").cast("string"), "items")
+    (lists.groupBy("channel", block.alias("block"))
+     .agg(F.to_json(F.map_from_entries(F.collect_list(entry))).alias("value"))
+     .write.partitionBy("channel", "block").mode("errorifexists").text(path))
+
+
+def read_list_objects(spark: SparkSession, path: str) -> DataFrame:
+    """Read channel files that hold one JSON object each, user id to list, in folders ``channel=<name>``."""
+    whole = spark.read.schema("value string, channel string, block bigint").text(path, wholetext=True)
+    lists = whole.select("channel", F.explode(F.from_json("value", "map<string,array<bigint>>")).alias("user", "items"))
+    return lists.select("channel", F.col("user").cast("long").alias("user_id"), "items")
+
+
+def fusion_gain(spark: SparkSession, folder: str) -> DataFrame:
+    """What fusing the channels gains over each of them, from their exchanged list files."""
+    path = scratch_path(spark, "list-objects")
+    write_list_objects(_clean(spark, folder), path)
+    return cand.fusion_gain(read_list_objects(spark, path), truth_of_last(load_interactions(spark, folder)))
+
+
 def recall_at_k(spark: SparkSession, folder: str) -> DataFrame:
     truth = truth_of_last(load_interactions(spark, folder))
     return cand.recall_at_k(_clean(spark, folder), truth, 50)
@@ -211,3 +237,11 @@ kept AS (SELECT f.user_id, f.movie_id, f.pos FROM firsts f WHERE f.channel = 'al
   AND NOT EXISTS (SELECT 1 FROM seen s WHERE s.user_id = f.user_id AND s.movie_id = f.movie_id)),
 o AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY user_id ORDER BY pos) AS rank FROM kept)
 SELECT user_id, rank::INTEGER AS rank, movie_id FROM o WHERE rank <= 50"""
+
+FUSION_GAIN_SQL = f"""WITH {NUMBERED_CTE}, {LISTS_CTE},
+truth AS (SELECT user_id, movie_id FROM numbered WHERE seq = n AND n >= 2 AND user_id IN (SELECT user_id FROM latest)),
+hit AS (SELECT channel, user_id, COUNT(*) OVER (PARTITION BY user_id) AS found FROM clean JOIN truth USING (user_id, movie_id)),
+total AS (SELECT (SELECT COUNT(*) FROM truth) AS n_users, (SELECT COUNT(DISTINCT user_id) FROM hit) AS fused_hits)
+SELECT c.channel, n_users, COUNT(hit.user_id) AS hits, COUNT(*) FILTER (WHERE found = 1) AS only_hits, fused_hits,
+  COALESCE(COUNT(hit.user_id) / NULLIF(n_users, 0), 0) AS recall, COALESCE(fused_hits / NULLIF(n_users, 0), 0) AS fused_recall
+FROM (SELECT DISTINCT channel FROM latest) c LEFT JOIN hit USING (channel), total GROUP BY c.channel, n_users, fused_hits"""

@@ -87,6 +87,7 @@ JOBS_WITH_SQL = [
     (history.search_history, history.SEARCH_HISTORY_SQL),
     (history.history_match_stats, history.HISTORY_MATCH_STATS_SQL),
     (channels.ndcg_at_k, channels.NDCG_AT_K_SQL),
+    (channels.fusion_gain, channels.FUSION_GAIN_SQL),
 ]
 
 
