@@ -88,6 +88,8 @@ JOBS_WITH_SQL = [
     (history.history_match_stats, history.HISTORY_MATCH_STATS_SQL),
     (channels.ndcg_at_k, channels.NDCG_AT_K_SQL),
     (channels.fusion_gain, channels.FUSION_GAIN_SQL),
+    (ingest.backfill_feature_records, ingest.BACKFILL_FEATURE_RECORDS_SQL),
+    (ingest.refresh_movie_stats, ingest.REFRESH_MOVIE_STATS_SQL),
 ]
 
 
