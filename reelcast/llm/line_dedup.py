@@ -1,14 +1,17 @@
-"""Removal of passages that repeat across documents, by content-defined chunks of lines.
-
-A rolling hash over the hashes of neighbouring lines decides where a chunk
-ends, so a passage is cut alike wherever it stands.  A line that is a passage
-by itself is always its own chunk.  Chunks met more than once are compared
-byte by byte; every occurrence but the first is removed.
+"""Removal of passages that repeat across documents, by runs of whole lines.
+
+Every run of neighbouring lines that just reaches a passage's length has a
+key, so a long enough passage is found wherever it stands and however its
+lines are cut.  Shorter passages are found by content-defined chunks: a rolling
+hash over the hashes of neighbouring lines decides where a chunk ends, and a
+repeated chunk is extended line by line to both sides.  Of runs met more than
+once, every occurrence but the first is removed.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
@@ -24,84 +27,118 @@ _LINE_END = 10
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
-def line_chunks(data: np.ndarray, bounds: np.ndarray, passage_words: int = 50, window: int = 2,
-                mean_lines: int = 3) -> tuple[np.ndarray, ...]:
-    """Row, first byte, last byte + 1 and key of every chunk that can count as a repeated passage.
+def line_runs(data: np.ndarray, bounds: np.ndarray, passage_words: int = 50, window: int = 2,
+              mean_lines: int = 3) -> tuple[np.ndarray, ...]:
+    """Row, first byte, last byte + 1 and key of every run of lines that can count as a repeated passage.
 
-    Those are chunks of two lines or more, and lines of ``passage_words``
-    words or more.  The final line end of a chunk belongs to no chunk.
+    From each line on, and up to each line, that is the shortest run of
+    ``passage_words`` words or more; together they cover any repeated passage
+    of that length.  Of shorter runs it is the chunks of two lines or more, and
+    those from such a chunk to each line near it.  Lines without words are
+    only part of what surrounds them.  The final line end of a run belongs to
+    no run.
     """
-    if not len(data):
+    starts = words(data, bounds)[0]
+    if not len(starts):
         return tuple(np.zeros(0, np.int64) for _ in range(3)) + (np.zeros(0, np.uint64),)
     rows = np.flatnonzero(np.diff(bounds))
     breaks = np.flatnonzero(data == _LINE_END)
     first = np.unique(np.concatenate([bounds[rows], breaks[breaks + 1 < len(data)] + 1]))
     last = np.unique(np.concatenate([bounds[rows + 1], breaks + 1]))
+    held = np.diff(np.searchsorted(starts, np.append(first, len(data))))
+    first, last, held = first[held > 0], last[held > 0], held[held > 0]
+    stop = last - (data[last - 1] == _LINE_END)
     row = np.searchsorted(bounds, first, "right") - 1
-    line = range_hashes(data, first, last - (data[last - 1] == _LINE_END))
-    long = np.diff(np.searchsorted(words(data, bounds)[0], np.append(first, len(data)))) >= passage_words
+    after = np.cumsum(held)
+    before = after - held
+    at = np.arange(len(first))
+
+    line = range_hashes(data, first, stop)
     rolled = line.copy()
     with np.errstate(over="ignore"):
         for back in range(1, window):
-            rolled[back:] = mix(rolled[back:] * _BASE + line[:-back])
+            rolled[back:] = mix(rolled[back:] * _BASE + np.where(row[back:] == row[:-back], line[:-back], np.uint64(0)))
+    long = held >= passage_words
     ends = (rolled % np.uint64(mean_lines) == 0) | long
     ends[:-1] |= long[1:] | (row[1:] != row[:-1])
     ends[-1] = True
     tail = np.flatnonzero(ends)
     head = np.concatenate([[0], tail[:-1] + 1])
-    kept = (tail > head) | long[tail]
-    stop = last[tail] - (data[last[tail] - 1] == _LINE_END)
-    start, stop = first[head][kept], stop[kept]
-    return row[head][kept], start, stop, range_hashes(data, start, stop)
-
-
-def _chunk_rows(with_text: bool, options: dict):
-    """Arrow task of (id, text) rows to chunk rows."""
+    head, tail = head[tail > head], tail[tail > head]
+
+    def within(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """Pairs of line numbers that both exist and belong to one text."""
+        pairs = np.stack([a, b])[:, (a >= 0) & (b < len(at))]
+        return pairs[:, row[pairs[0]] == row[pairs[1]]]
+
+    full = [within(at, np.searchsorted(after, before + passage_words)),
+            within(np.searchsorted(before, after - passage_words, "right") - 1, at)]
+    short = [np.stack([head, tail])]
+    if len(head):
+        short.append(within(np.append(head, -1)[np.searchsorted(tail, at) - 1], at))
+        # what precedes a line decides whether a chunk starts right after it, so one chunk is not enough
+        for k in range(window):
+            following = np.searchsorted(head, at, "right") + k
+            short.append(within(at, np.append(tail, len(at))[np.minimum(following, len(tail))]))
+    short = np.concatenate(short, axis=1)
+    short = short[:, after[short[1]] - before[short[0]] < passage_words]
+    a, b = np.divmod(np.unique(np.concatenate([*(x[0] * len(at) + x[1] for x in full), short[0] * len(at) + short[1]])), len(at))
+    return row[a], first[a], stop[b], range_hashes(data, first[a], stop[b])
+
+
+def _run_rows(with_digest: bool, options: dict):
+    """Arrow task of (id, text) rows to rows of `line_runs`."""
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = utf8(batch.column(1))
             for lo, hi in runs(offsets):
                 part, bounds = data[offsets[lo] : offsets[hi]], offsets[lo : hi + 1] - offsets[lo]
-                row, start, stop, key = line_chunks(part, bounds, **options)
+                row, start, stop, key = line_runs(part, bounds, **options)
                 own = bounds[row]
                 columns = [batch.column(0).take(pa.array(row + lo)), pa.array(start - own), pa.array(stop - own),
                            pa.array(key.view(np.int64))]
                 names = ["id", "start", "stop", "key"]
-                if with_text:
-                    columns = [columns[3], pa.array([part[a:b].tobytes() for a, b in zip(start, stop)], pa.binary())]
-                    names = ["key", "chunk"]
+                if with_digest:
+                    columns = [columns[3], pa.array([sha256(part[a:b]).digest() for a, b in zip(start, stop)], pa.binary())]
+                    names = ["key", "digest"]
                 yield pa.RecordBatch.from_arrays(columns, names=names)
 
     return task
 
 
-def repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
-    """Chunks to remove: ``id``, and the byte range ``start`` to ``stop`` of its text.
+def repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
+    """Runs of lines to remove: ``id``, and the byte range ``start`` to ``stop`` of its text.
 
-    The first occurrence, by id and place, is not among them.  Chunks that
-    share a key but differ in their bytes are no repeats and stay.
+    The ranges of a text can overlap.  The first occurrence, by id and place,
+    is not among them, nor is what a later one in the same text shares with it.
+    Runs that share a key but differ in their SHA-256 are no repeats and stay.
     """
     ship_package(docs.sparkSession)
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("id is not null")
-    chunks = stored(texts.mapInArrow(_chunk_rows(False, options), "id long, start long, stop long, key long"), "line-chunks")
-    seen = chunks.groupBy("key").agg(F.count(F.lit(1)).alias("times"), F.min(F.struct("id", "start")).alias("first")).where("times > 1")
-    seen = stored(seen, "repeated-chunks")
-    found = texts.mapInArrow(_chunk_rows(True, options), "key long, chunk binary").join(broadcast_if_small(seen.select("key")), "key", "left_semi")
+    keyed = stored(texts.mapInArrow(_run_rows(False, options), "id long, start long, stop long, key long"), "line-runs")
+    seen = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("times"), F.min(F.struct("id", "start")).alias("first")).where("times > 1")
+    seen = stored(seen, "repeated-runs")
+    found = texts.mapInArrow(_run_rows(True, options), "key long, digest binary").join(broadcast_if_small(seen.select("key")), "key", "left_semi")
     # one row for each distinct text of a key; partial aggregation leaves one a task
-    equal = found.groupBy("key", "chunk").count().groupBy("key").agg(F.count(F.lit(1)).alias("texts")).where("texts = 1")
+    equal = found.groupBy("key", "digest").count().groupBy("key").agg(F.count(F.lit(1)).alias("texts")).where("texts = 1")
     first = seen.join(equal, "key").select("key", "first")
-    return chunks.join(first, "key").where(F.struct("id", "start") != F.col("first")).select("id", "start", "stop")
+    later = keyed.join(first, "key").where(F.struct("id", "start") != F.col("first"))
+    free = F.when(F.col("id") == F.col("first.id"), F.col("first.start") + F.col("stop") - F.col("start") + 1).otherwise(0)
+    return later.select("id", F.greatest("start", free).alias("start"), "stop").where("start < stop")
 
 
 def cut(text: bytes, spans: list[tuple[int, int]]) -> bytes:
-    """The text without the given byte ranges and the line end after each."""
+    """The text without the given byte ranges and the line end after each.
+
+    Blanks that stand alone between two ranges, or between one and an end of
+    the text, go too.
+    """
     parts, at = [], 0
     for start, stop in sorted(spans):
         parts.append(text[at:start])
-        at = stop + 1
-    rest = text[at:]
-    out = b"".join([*parts, rest])
+        at = max(at, stop + 1)
+    out = b"".join(part for part in [*parts, text[at:]] if part.strip())
     # a cut at the very end leaves the line end before it
     return out[:-1] if at > len(text) and out.endswith(b"\n") else out
 
@@ -111,10 +148,10 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     Null texts stay null; a text that only repeats others becomes empty.  Ids
     must be unique; all other columns pass through unchanged.  ``options``
-    are those of `line_chunks`.
+    are those of `line_runs`.
     """
-    spans = (repeated_chunks(docs, id_col, text_col, **options)
-             .groupBy("id").agg(F.collect_list(F.struct("start", "stop")).alias("_spans")))  # no more than a text's own lines
+    spans = (repeated_runs(docs, id_col, text_col, **options)
+             .groupBy("id").agg(F.collect_list(F.struct("start", "stop")).alias("_spans")))  # a few for each line of a text
     joined = docs.join(spans, F.col(id_col).cast("long") == spans["id"], "left").drop(spans["id"])
     names, at = docs.columns, docs.columns.index(text_col)
 

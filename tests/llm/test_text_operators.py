@@ -93,8 +93,27 @@ def test_passages_of_short_lines_are_found_at_any_place(spark):
     got = {r["doc_id"]: r["text"] for r in line_dedup.remove_repeats(frame(spark, texts)).collect()}
     assert got[1] == texts[0][1]
     for k in range(2, 6):
-        left = got[k].split("\n")
-        assert {f"own {k} {j}" for j in range(k)} | {f"end {k}"} <= set(left) and len(set(left) & set(shared)) < 15
+        assert got[k].split("\n") == [f"own {k} {j}" for j in range(k)] + [f"end {k}"]
+
+
+def test_passages_of_few_lines_are_cut_whole(spark):
+    """Each passage has over fifty words, on lines of fewer, and stands in two texts between other lines."""
+    draw = random.Random(4)
+    rows, left = [], {}
+    for k in range(60):
+        lines = [" ".join(f"w{draw.randrange(10**6)}" for _ in range(draw.choice((1, 19, 49)))) for _ in range(draw.choice((1, 3, 6)))]
+        lines.insert(draw.randrange(len(lines) + 1), " ".join(f"w{draw.randrange(10**6)}" for _ in range(49)))
+        lines.append(f"the last {k}")
+        for i in (k, k + 100):
+            rows.append((i, "\n".join([f"before {i}", *lines, f"after {i}"])))
+            left[i] = rows[-1][1] if i < 100 else f"before {i}\nafter {i}"
+    assert {r["doc_id"]: r["text"] for r in line_dedup.remove_repeats(frame(spark, rows)).collect()} == left
+
+
+def test_first_occurrence_stays_whole_where_a_text_repeats_itself(spark):
+    line = " ".join(f"w{k}" for k in range(30))
+    got = line_dedup.remove_repeats(frame(spark, [(1, "\n".join([line] * 5)), (2, f"own\n\n{line}\n{line}")])).collect()
+    assert {r["doc_id"]: r["text"] for r in got} == {1: f"{line}\n{line}", 2: "own\n"}
 
 
 def test_language_of_held_out_and_odd_texts(spark, small):
