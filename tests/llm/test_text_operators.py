@@ -9,6 +9,7 @@ import re
 
 import pytest
 
+import corpus_pipeline
 from reelcast.llm import exact_dedup, language_id, line_dedup, mixing, ngram_join, quality, sentencepiece_codec, token_counts
 from reelcast.sources.tables import read_table
 
@@ -116,6 +117,17 @@ def test_first_occurrence_stays_whole_where_a_text_repeats_itself(spark):
     assert {r["doc_id"]: r["text"] for r in got} == {1: f"{line}\n{line}", 2: "own\n"}
 
 
+def test_exact_copies_leave_no_fragments(spark):
+    """Copies go as a whole, or stay whole for the search for similar documents."""
+    draw = random.Random(6)
+    texts = ["\n".join(" ".join(f"w{draw.randrange(10**6)}" for _ in range(draw.choice((0, 1, 4, 30)))) for _ in range(draw.randrange(2, 9))) for _ in range(150)]
+    docs = frame(spark, [(k, t) for k, t in enumerate(texts * 2)])
+    got = {r["doc_id"]: r["text"] for r in corpus_pipeline.drop_repeated_passages(spark, docs, "").collect()}
+    for k, text in enumerate(texts):
+        assert got.get(k, "") == text and got.get(k + 150, text) == text
+        assert k + 150 not in got or len(text.split()) < 50
+
+
 def test_language_of_held_out_and_odd_texts(spark, small):
     docs = read_table(spark, small, "documents", "doc_id", "text", "lang")
     profiles = language_id.fit_profiles(docs.where("doc_id % 2 = 0"))
