@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelcast.llm.storage import stored
+from reelcast.llm.token_counts import ranks_path, with_token_counts
 from reelcast.sources.tables import read_table
 
 LEVELS = ("domain", "lang", "source")
@@ -27,11 +28,6 @@ TARGET_WEIGHTS = {
 }
 
 
-def word_count(text: Column) -> Column:
-    """Words of a text, as the measure of its tokens."""
-    return F.coalesce(F.regexp_count(text, F.lit(r"\S+")), F.lit(0)).cast("long")
-
-
 def share_budgets(leaves: DataFrame, levels: Sequence[str], weights: Mapping[str, Mapping[str, float]],
                   budget_share: float, epochs: int) -> DataFrame:
     """Token budget of every leaf: the columns of ``leaves`` (levels, ``tokens``) and ``budget``.
@@ -103,7 +99,8 @@ def domain_of(source: Column) -> Column:
     return F.when(source == "src0", "crawl").otherwise("curated")
 
 
-def mix_documents(spark: SparkSession, folder: str) -> DataFrame:
+def mix_documents(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """How often the training mix takes each document."""
     docs = read_table(spark, folder, "documents", "doc_id", "text", "lang", "source")
-    return mix_sources(docs.withColumn("domain", domain_of(F.col("source"))), word_count(F.col("text")))
+    counted = with_token_counts(docs, ranks_path(tokenizer_dir)).withColumn("domain", domain_of(F.col("source")))
+    return mix_sources(counted, F.col("tokens"))

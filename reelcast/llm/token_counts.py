@@ -18,8 +18,9 @@ import pyarrow as pa
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from reelcast.llm.storage import new_file, open_folder, stored
+from reelcast.llm.storage import new_file, open_folder, stored, with_text_columns
 from reelcast.session import scratch_path, ship_package
 from reelcast.sources.tables import read_table
 
@@ -40,6 +41,22 @@ def load_encoding(ranks_file: str):
     return tiktoken.Encoding(os.path.basename(ranks_file), pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
+def ranks_path(tokenizer_dir: str | None = None) -> str:
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+
+
+def with_token_counts(docs: DataFrame, ranks_file: str, text_col: str = "text", name: str = "tokens") -> DataFrame:
+    """Add the number of tokens of each whole text; a null text has none."""
+    docs.sparkSession.sparkContext.addFile(ranks_file)
+    ranks = os.path.basename(ranks_file)
+
+    def count(texts: pa.Array) -> list[pa.Array]:
+        encoding = load_encoding(SparkFiles.get(ranks))
+        return [pa.array([len(encoding.encode_ordinary(text.as_py() or "")) for text in texts], pa.int64())]
+
+    return with_text_columns(docs, text_col, [T.StructField(name, T.LongType())], count)
+
+
 def write_token_files(docs: DataFrame, folder: str, ranks_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Tokenize whole texts into flat files, one a task, each document followed by `SEPARATOR`.
 
@@ -112,7 +129,7 @@ def scan_token_files(spark: SparkSession, folder: str, separator: int = SEPARATO
 
 def document_token_counts(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Tokens of every document, counted in the flat token files written from the table."""
-    ranks = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    ranks = ranks_path(tokenizer_dir)
     files = scratch_path(spark, "tokens")
     written = write_token_files(read_table(spark, folder, "documents", "doc_id", "text"), files, ranks)
     return written.join(scan_token_files(spark, files), ["file", "document"]).select("doc_id", "n_tokens", "file", "document", "first_token")

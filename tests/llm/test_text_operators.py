@@ -184,6 +184,14 @@ def test_mix_follows_weights_and_hands_shortages_to_siblings_first(spark):
     assert {r["copies"] for r in again if r["source"] == "s2"} == {4}
 
 
+def test_mix_counts_tokens_of_texts_without_blanks(spark, tmp_path):
+    rows = [(k, "日本語テキスト" * 40, "ja", "s1") for k in range(20)] + [(k, "some words " * 40, "en", "s2") for k in range(20, 40)]
+    frame(spark, rows, "doc_id long, text string, lang string, source string").write.parquet(str(tmp_path / "documents.parquet"))
+    encoding = token_counts.load_encoding(token_counts.ranks_path())
+    got = {r["doc_id"]: r["tokens"] for r in mixing.mix_documents(spark, str(tmp_path)).collect()}
+    assert got == {i: len(encoding.encode_ordinary(t)) for i, t, *_ in rows}
+
+
 def test_empty_tables(spark):
     none = frame(spark, [])
     assert exact_dedup.find_copies(none).count() == 0
