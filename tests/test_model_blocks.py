@@ -77,3 +77,13 @@ def test_generation_reports_a_failing_batch(spark):
     assert ok[1].reply == "[1, 2]" and ok[2].reply == "[1]" and ok[1].error is None
     bad = generate(prompts, "list_id", make_backend=broken).collect()
     assert all(r.reply is None and "backend down" in r.error for r in bad)
+
+
+def test_replies_to_long_lists_stay_whole_and_cut_ones_are_marked(spark):
+    from reelcast.operators.generation import generate
+
+    prompts = spark.createDataFrame([(n, "\n".join(f"{k}. m" for k in range(1, n + 1))) for n in (3, 400)], "list_id long, prompt string")
+    whole = {r.list_id: r for r in generate(prompts, "list_id").collect()}
+    assert whole[400].reply == str([*range(1, 401)]) and not whole[400].truncated and not whole[3].truncated
+    short = {r.list_id: r.truncated for r in generate(prompts, "list_id", max_tokens=20).collect()}
+    assert short == {3: False, 400: True}
