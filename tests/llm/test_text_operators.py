@@ -64,6 +64,14 @@ def test_similar_documents_match_all_pairs(spark, monkeypatch, light_group):
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found.collect()} == similar_groups(texts, 4, 85)
 
 
+def test_pairs_whose_id_hashes_have_one_sum_are_both_linked(spark):
+    """The hashes of 1716 and 2592 add up to the same as those of 2003 and 4374, in their low 40 bits."""
+    words = [" ".join(f"{c}{k}" for k in range(60)) for c in "ab"]
+    texts = {1716: words[0], 2592: words[0] + " x", 2003: words[1], 4374: words[1] + " y"}
+    found = {r["doc_id"]: r["component_id"] for r in ngram_join.link_similar(frame(spark, list(texts.items()))).collect()}
+    assert found == {1716: 1716, 2592: 1716, 2003: 2003, 4374: 2003}
+
+
 def test_exact_copies_match_grouping(spark):
     rows = ODD + [(20, "one"), (21, "É\n\né")]
     got = {r["doc_id"]: r for r in exact_dedup.find_copies(frame(spark, rows).selectExpr("*", "1 as key"), capacity=2).collect()}
