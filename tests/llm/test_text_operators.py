@@ -7,10 +7,11 @@ import os
 import random
 import re
 
+import numpy as np
 import pytest
 
 import corpus_pipeline
-from reelcast.llm import exact_dedup, language_id, line_dedup, mixing, ngram_join, quality, sentencepiece_codec, token_counts
+from reelcast.llm import exact_dedup, language_id, line_dedup, mixing, ngram_join, quality, sentencepiece_codec, superminhash, token_counts
 from reelcast.sources.tables import read_table
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -64,6 +65,33 @@ def test_similar_documents_match_all_pairs(spark, monkeypatch, light_group):
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found.collect()} == similar_groups(texts, 4, 85)
 
 
+def test_near_copies_match_all_pairs(spark):
+    texts = dict(ODD) | near_copies(2)
+    found = superminhash.link_near_copies(frame(spark, list(texts.items())).selectExpr("*", "1 as n", "2 as id"), percent=85).collect()
+    assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found} == similar_groups(texts, 5, 85)
+    assert all(r["kept"] == (r["doc_id"] == r["component_id"]) for r in found)
+
+
+def test_signatures_estimate_similarity():
+    draw = np.random.default_rng(7)
+    for n in (1, 40, 5000):
+        pool = draw.integers(0, 1 << 63, 2 * n, np.uint64)
+        sets = [pool[:n], pool[: n + n // 2], pool[n:], pool[:n][::-1]]
+        a, b, c, again = superminhash.signatures(sets)
+        assert (a == again).all() and (a == c).mean() < 0.05
+        assert abs((a == b).mean() - n / (n + n // 2)) < 0.13
+
+
+def test_blocks_of_a_band_return_every_group(spark):
+    """With room for few shingles a block, one band is compared in many tasks."""
+    sets = {k: list(range(k // 10 * 1000, k // 10 * 1000 + 40 + k % 10)) for k in range(60)}
+    members = frame(spark, [(1, k, 1 << 18, k) for k in sets], "band long, id long, n long, `group` long")
+    held = frame(spark, [(k, s) for k, s in sets.items()], "id long, items array<long>")
+    links = superminhash._links_in_blocks(members, held, 80).collect()
+    roots = dict(zip(*(x.tolist() for x in superminhash.spanning_links(np.array([r["a"] for r in links]), np.array([r["b"] for r in links])))))
+    assert {k: roots.get(k, k) for k in sets} == {k: k // 10 * 10 for k in sets}
+
+
 def test_pairs_whose_id_hashes_have_one_sum_are_both_linked(spark):
     """The hashes of 1716 and 2592 add up to the same as those of 2003 and 4374, in their low 40 bits."""
     words = [" ".join(f"{c}{k}" for k in range(60)) for c in "ab"]
@@ -204,6 +232,7 @@ def test_empty_tables(spark):
     none = frame(spark, [])
     assert exact_dedup.find_copies(none).count() == 0
     assert ngram_join.link_similar(none).count() == 0
+    assert superminhash.link_near_copies(none).count() == 0
     assert line_dedup.remove_repeats(none).count() == 0
     assert sentencepiece_codec.encode_texts(none, sentencepiece_codec.model_path()).count() == 0
     docs = frame(spark, [], "doc_id long, domain string, lang string, source string, tokens long")
