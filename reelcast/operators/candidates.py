@@ -8,11 +8,13 @@ ties the longer list, then the lexicographically smaller list.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelcast.functions.ranking import rank_within
+from reelcast.session import scratch_path
 
 CHANNEL_PRIORITY = ["als", "semantic", "popular"]  # merge tie-break order
 
@@ -205,21 +207,41 @@ def exclude_seen(lists: DataFrame, seen: DataFrame, k: int = 50) -> DataFrame:
             .select("user_id", F.col("rank").cast("int").alias("rank"), "movie_id"))
 
 
-def popular_unseen(users: DataFrame, seen: DataFrame, k: int = 50) -> DataFrame:
-    """The ``k`` movies with the most viewers that each of ``users`` has not rated: (user_id, movie_id).
+def by_viewers(seen: DataFrame) -> DataFrame:
+    """Movies by falling number of viewers, ties by id: movie_id and ``place`` from 1.  ``seen``: distinct (user_id, movie_id)."""
+    viewers = seen.groupBy("movie_id").agg(F.count(F.lit(1)).alias("n"))
+    return rank_within(viewers, [], [F.desc("n"), F.asc("movie_id")], rank_col="place").select("movie_id", "place")
+
 
-    ``seen``: distinct (user_id, movie_id).  Someone who rated s movies finds
-    k others among the k + s most popular ones, so only those are looked at.
+def popular_unseen(users: DataFrame, seen: DataFrame, k: int = 50, ranked: DataFrame | None = None) -> DataFrame:
+    """The first ``k`` movies of ``ranked`` that each of ``users`` has not rated: user_id, movie_id, place.
+
+    ``ranked`` has movie_id and ``place``, by default those of `by_viewers`.
+    Each user's free places are looked up among the first 2k; only users who
+    have seen too many of these look further, so no place gathers all users.
     """
-    viewers = seen.groupBy("movie_id").agg(F.count(F.lit(1)).alias("n"))
-    ranked = rank_within(viewers, [], [F.desc("n"), F.asc("movie_id")], rank_col="place").select("movie_id", "place")
-    mine = seen.join(users.select("user_id"), "user_id", "left_semi")
-    rated = mine.groupBy("user_id").agg(F.count(F.lit(1)).alias("s"))
-    places = (users.select("user_id").join(rated, "user_id", "left")
-              .select("user_id", F.explode(F.sequence(F.lit(1).cast("long"), F.coalesce("s", F.lit(0)) + k)).alias("place")))
-    unseen = places.join(ranked, "place").join(mine, ["user_id", "movie_id"], "left_anti")
-    w = Window.partitionBy("user_id").orderBy("place")  # bounded by the catalogue
-    return unseen.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k).select("user_id", "movie_id")
+    spark = users.sparkSession
+    root = scratch_path(spark, "popular-unseen")
+    (by_viewers(seen) if ranked is None else ranked).select("movie_id", F.col("place").cast("long").alias("place")).write.parquet(f"{root}/ranked")
+    ranked = spark.read.parquet(f"{root}/ranked")
+    users.select("user_id").distinct().write.parquet(f"{root}/open-0")
+    seen.join(users.select("user_id").distinct(), "user_id", "left_semi").join(ranked, "movie_id").select("user_id", "place").write.parquet(f"{root}/taken")
+    waiting, taken = spark.read.parquet(f"{root}/open-0"), spark.read.parquet(f"{root}/taken")
+    found, depth, total = [], 2 * k, ranked.count()
+    while True:
+        places = F.sequence(F.lit(1).cast("long"), F.lit(min(depth, total)).cast("long")) if total else F.array().cast("array<bigint>")
+        mine = taken.where(F.col("place") <= depth).groupBy("user_id").agg(F.collect_set("place").alias("places"))  # up to ``depth``
+        free = F.slice(F.array_except(places, F.coalesce("places", F.array().cast("array<bigint>"))), 1, k)
+        waiting.join(mine, "user_id", "left").select("user_id", free.alias("free")).write.parquet(f"{root}/free-{depth}")
+        looked = spark.read.parquet(f"{root}/free-{depth}")
+        last = depth >= total
+        first = ranked.where(F.col("place") <= depth)
+        chosen = looked.where(F.lit(last) | (F.size("free") == k)).select("user_id", F.explode("free").alias("place"))
+        found.append(chosen.join(F.broadcast(first) if depth <= 1_000_000 else first, "place").select("user_id", "movie_id", "place"))
+        waiting = looked.where(F.size("free") < k).select("user_id")
+        if last or not waiting.limit(1).count():
+            return reduce(DataFrame.union, found)
+        depth *= 8
 
 
 def fusion_gain(lists: DataFrame, truth: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 from oracle import compare
 
-from reelcast.plans import channels, featurize, history, ingest, profiling, reranking, retrieval, samples, scoring, semantic, splitting, streams, training
+from reelcast.plans import channels, featurize, history, ingest, item_cf, profiling, reranking, retrieval, samples, scoring, semantic, splitting, streams, training
 
 JOBS_WITH_SQL = [
     (profiling.interaction_stats, profiling.INTERACTION_STATS_SQL),
@@ -90,6 +90,7 @@ JOBS_WITH_SQL = [
     (channels.fusion_gain, channels.FUSION_GAIN_SQL),
     (ingest.backfill_feature_records, ingest.BACKFILL_FEATURE_RECORDS_SQL),
     (ingest.refresh_movie_stats, ingest.REFRESH_MOVIE_STATS_SQL),
+    (item_cf.item_cf_candidates, item_cf.ITEM_CF_CANDIDATES_SQL),
 ]
 
 
