@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelcast.llm.storage import with_text_columns
-from reelcast.llm.text_arrays import runs, utf8
+from reelcast.llm.text_arrays import pieces, runs, utf8
 from reelcast.session import ship_package
 from reelcast.sources.tables import read_table
 
@@ -69,14 +69,13 @@ def _count_piece(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.n
 def ngram_counts(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Row, n-gram and count of every distinct n-gram of every text, sorted by row and n-gram.
 
-    A very long text is counted in pieces, so that memory stays bounded; an
-    n-gram on the seam of two pieces counts as two word edges.
+    A very long text is counted in pieces, so that memory stays bounded; they
+    end between words, so no n-gram is cut.
     """
     if len(data) <= 2 * _PIECE:
         keys, counts = _count_piece(data, bounds)
     else:
-        parts = [_count_piece(data[a : a + _PIECE], np.clip(bounds - a, 0, min(_PIECE, len(data) - a)))
-                 for a in range(0, len(data), _PIECE)]
+        parts = [_count_piece(data[a:b], np.clip(bounds - a, 0, b - a)) for a, b in pieces(data, _FOLD == _EDGE, _PIECE)]
         every = np.concatenate([k for k, _ in parts])
         keys, back = np.unique(every, return_inverse=True)
         counts = np.bincount(back, weights=np.concatenate([c for _, c in parts])).astype(np.int64)

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelcast.llm.storage import broadcast_if_small, stored
-from reelcast.llm.text_arrays import mix, range_hashes, runs, utf8, words
+from reelcast.llm.text_arrays import RUN_BYTES, mix, pieces, range_hashes, runs, utf8, words
 from reelcast.session import ship_package
 from reelcast.sources.tables import read_table
 
@@ -86,6 +86,23 @@ def line_runs(data: np.ndarray, bounds: np.ndarray, passage_words: int = 50, win
     return row[a], first[a], stop[b], range_hashes(data, first[a], stop[b])
 
 
+def _long_line_runs(data: np.ndarray, passage_words: int = 50, **options) -> Iterator[tuple[np.ndarray, ...]]:
+    """`line_runs` of one long text, piece by piece; each is read with enough lines around it to give the same runs."""
+    is_end = np.arange(256) == _LINE_END
+    parts = list(pieces(data, is_end))
+    held = [min(len(words(data[a:b], np.zeros(0, np.int64))[0]), 4 * passage_words) for a, b in parts]
+    for k, (a, b) in enumerate(parts):
+        before, after = k, k + 1
+        while before and sum(held[before:k]) < 4 * passage_words:
+            before -= 1
+        while after < len(parts) and sum(held[k + 1 : after]) < 4 * passage_words:
+            after += 1
+        lo, hi = parts[before][0], parts[after - 1][1]
+        row, start, stop, key = line_runs(data[lo:hi], np.array([0, hi - lo]), passage_words, **options)
+        own = (start + lo >= a) & (start + lo < b)
+        yield row[own], start[own] + lo, stop[own] + lo, key[own]
+
+
 def _run_rows(with_digest: bool, options: dict):
     """Arrow task of (id, text) rows to rows of `line_runs`."""
 
@@ -94,15 +111,16 @@ def _run_rows(with_digest: bool, options: dict):
             data, offsets = utf8(batch.column(1))
             for lo, hi in runs(offsets):
                 part, bounds = data[offsets[lo] : offsets[hi]], offsets[lo : hi + 1] - offsets[lo]
-                row, start, stop, key = line_runs(part, bounds, **options)
-                own = bounds[row]
-                columns = [batch.column(0).take(pa.array(row + lo)), pa.array(start - own), pa.array(stop - own),
-                           pa.array(key.view(np.int64))]
-                names = ["id", "start", "stop", "key"]
-                if with_digest:
-                    columns = [columns[3], pa.array([sha256(part[a:b]).digest() for a, b in zip(start, stop)], pa.binary())]
-                    names = ["key", "digest"]
-                yield pa.RecordBatch.from_arrays(columns, names=names)
+                found = [line_runs(part, bounds, **options)] if len(part) <= RUN_BYTES else _long_line_runs(part, **options)
+                for row, start, stop, key in found:
+                    own = bounds[row]
+                    columns = [batch.column(0).take(pa.array(row + lo)), pa.array(start - own), pa.array(stop - own),
+                               pa.array(key.view(np.int64))]
+                    names = ["id", "start", "stop", "key"]
+                    if with_digest:
+                        columns = [columns[3], pa.array([sha256(part[a:b]).digest() for a, b in zip(start, stop)], pa.binary())]
+                        names = ["key", "digest"]
+                    yield pa.RecordBatch.from_arrays(columns, names=names)
 
     return task
 

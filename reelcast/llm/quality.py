@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from reelcast.llm.language_id import held_out
 from reelcast.llm.storage import with_text_columns
-from reelcast.llm.text_arrays import runs, utf8, word_hashes
+from reelcast.llm.text_arrays import pieces, runs, utf8, word_hashes
 from reelcast.session import ship_package
 from reelcast.sources.tables import read_table
 
@@ -43,14 +43,17 @@ class Neighbours:
 
 def _repeat_share(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Share of each text's words that equal the word before them."""
-    same, words = np.zeros(len(bounds) - 1), np.ones(len(bounds) - 1)
-    for a in range(0, len(data), _PIECE):
+    same, words, last = np.zeros(len(bounds) - 1), np.ones(len(bounds) - 1), (0, -1)
+    for a, b in pieces(data, limit=_PIECE):
         with np.errstate(over="ignore"):
-            starts, hashes = word_hashes(data[a : a + _PIECE], np.maximum(bounds - a, 0))
+            starts, hashes = word_hashes(data[a:b], np.maximum(bounds - a, 0))
         row = np.searchsorted(bounds, starts + a, "right") - 1
         again = np.flatnonzero((hashes[1:] == hashes[:-1]) & (row[1:] == row[:-1]))
         same += np.bincount(row[again], minlength=len(same))
         words += np.bincount(row, minlength=len(same))
+        if len(row):
+            same[row[0]] += last == (hashes[0], row[0])
+            last = hashes[-1], row[-1]
     return same / words
 
 

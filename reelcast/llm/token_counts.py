@@ -67,6 +67,8 @@ def write_token_files(docs: DataFrame, folder: str, ranks_file: str, id_col: str
     spark = docs.sparkSession
     ship_package(spark)
     spark.sparkContext.addFile(ranks_file)
+    system, path = open_folder(folder)
+    system.create_dir(path, recursive=True)  # a table without rows writes no file
     ranks = os.path.basename(ranks_file)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
-from reelcast.llm import exact_dedup, language_id, line_dedup, mixing, ngram_join, quality, sentencepiece_codec, superminhash, token_counts
+from reelcast.llm import exact_dedup, language_id, line_dedup, mixing, ngram_join, quality, sentencepiece_codec, superminhash, text_arrays, token_counts
 from reelcast.sources.tables import read_table
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -228,7 +228,29 @@ def test_mix_counts_tokens_of_texts_without_blanks(spark, tmp_path):
     assert got == {i: len(encoding.encode_ordinary(t)) for i, t, *_ in rows}
 
 
-def test_empty_tables(spark):
+def test_long_texts_are_read_in_pieces_without_a_trace(monkeypatch):
+    """What the pieces of a text give is what the whole text gives."""
+    draw = random.Random(8)
+    lines = [" ".join(draw.choice(["the", "A", "b", "é", "word", "w" * 90]) for _ in range(draw.choice((0, 1, 3, 30, 80)))) for _ in range(900)]
+    data = np.frombuffer("\n".join(lines).encode(), np.uint8)
+    whole = np.array([0, len(data)])
+    runs = [sorted(zip(*(x.tolist() for x in line_dedup.line_runs(data, whole))))]
+    sets, counts, share = text_arrays._long_shingles(data, 4), language_id.ngram_counts(data, whole), quality._repeat_share(data, whole)
+    cut = text_arrays.pieces
+    monkeypatch.setattr(line_dedup, "pieces", lambda d, is_end: cut(d, is_end, 3000))
+    runs.append(sorted(x for found in line_dedup._long_line_runs(data) for x in zip(*(c.tolist() for c in found))))
+    assert runs[0] == runs[1]
+    monkeypatch.setattr(text_arrays, "pieces", lambda d: cut(d, limit=500))
+    monkeypatch.setattr(language_id, "_PIECE", 700)
+    monkeypatch.setattr(quality, "_PIECE", 700)
+    assert np.array_equal(sets, text_arrays._long_shingles(data, 4))
+    assert all(np.array_equal(a, b) for a, b in zip(counts, language_id.ngram_counts(data, whole)))
+    assert np.array_equal(share, quality._repeat_share(data, whole))
+
+
+def test_empty_tables(spark, tmp_path):
+    frame(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
+    assert token_counts.document_token_counts(spark, str(tmp_path)).count() == 0
     none = frame(spark, [])
     assert exact_dedup.find_copies(none).count() == 0
     assert ngram_join.link_similar(none).count() == 0
