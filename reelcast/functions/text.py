@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+WHITE_SPACE = " \t\n\r\f\v\u00a0"
 NO_GENRES = "(no genres listed)"  # the catalogue's marker for a movie without genres
 
 
@@ -12,9 +13,14 @@ def _c(col: str | Column) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
+def strip(col: str | Column) -> Column:
+    """Text without the white space around it, tabs and line ends included."""
+    return F.trim(_c(col), F.lit(WHITE_SPACE))
+
+
 def genre_tokens(col: str | Column = "genres") -> Column:
     """Pipe-separated tokens, trimmed, empty ones dropped; null gives an empty list."""
-    parts = F.transform(F.split(F.coalesce(_c(col), F.lit("")), r"\|"), lambda t: F.trim(t))
+    parts = F.transform(F.split(F.coalesce(_c(col), F.lit("")), r"\|"), strip)
     return F.filter(parts, lambda t: t != "")
 
 

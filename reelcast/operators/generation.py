@@ -90,7 +90,7 @@ def generate(prompts: DataFrame, key: str, make_backend: Callable[[], Backend] |
                     errors = [None] * len(part)
                 except Exception as exc:  # one failing batch is reported, not fatal
                     replies, truncated = [None] * len(part), [None] * len(part)
-                    errors = [f"{type(exc).__name__}: {exc}"[:500]] * len(part)
+                    errors = [f"{type(exc).__name__}: {exc}"] * len(part)
                 yield pd.DataFrame({key: part[key].to_numpy(), "reply": replies,
                                     "n_tokens": [count_tokens(r) if r is not None else None for r in replies],
                                     "truncated": truncated, "error": errors})

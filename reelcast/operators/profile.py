@@ -14,18 +14,18 @@ from reelcast.functions.ranking import rank_within
 
 
 def interaction_stats(inter: DataFrame) -> DataFrame:
-    """Rows, users, movies, density, sparsity, mean activity and value ranges."""
+    """Rows, users, movies, density, sparsity, mean activity and value ranges; without rows the shares and means are null."""
     base = inter.agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.countDistinct("user_id").alias("n_users"),
         F.countDistinct("movie_id").alias("n_movies"),
         F.min("rating").alias("min_rating"), F.max("rating").alias("max_rating"),
         F.min("ts").alias("min_ts"), F.max("ts").alias("max_ts"))
-    density = F.col("n_rows") / (F.col("n_users").cast("double") * F.col("n_movies"))
+    density = F.try_divide("n_rows", F.col("n_users").cast("double") * F.col("n_movies"))
     return base.select(
         "n_rows", "n_users", "n_movies", density.alias("density"), (1 - density).alias("sparsity"),
-        (F.col("n_rows") / F.col("n_users")).alias("rows_per_user"),
-        (F.col("n_rows") / F.col("n_movies")).alias("rows_per_movie"),
+        F.try_divide("n_rows", "n_users").alias("rows_per_user"),
+        F.try_divide("n_rows", "n_movies").alias("rows_per_movie"),
         "min_rating", "max_rating", "min_ts", "max_ts")
 
 
@@ -57,7 +57,7 @@ def activity_histogram(inter: DataFrame, bins: int = 80) -> DataFrame:
     rng = levels.agg(F.min("v").alias("lo"), F.max("v").alias("hi"))
     width = (F.col("hi") - F.col("lo")) / F.lit(float(bins))
     b = F.when(F.col("hi") == F.col("lo"), F.lit(1)).otherwise(
-        F.least(F.lit(bins), F.floor((F.col("v") - F.col("lo")) / width) + 1)).cast("int")
+        F.least(F.lit(bins), F.floor((F.col("v") - F.col("lo")) * bins / (F.col("hi") - F.col("lo"))) + 1)).cast("int")
     counts = (levels.crossJoin(F.broadcast(rng))  # one row
               .groupBy(b.alias("bin")).agg(F.sum("c").alias("users")))
     grid = rng.select("lo", "hi", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))

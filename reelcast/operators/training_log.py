@@ -111,6 +111,6 @@ def convergence(log: DataFrame, run_a: str = "din_full", run_b: str = "din_sim",
                        pick(run_a, "area").alias("area_a"), pick(run_b, "area").alias("area_b"))
     return (both.crossJoin(threshold)  # one row each
             .select("threshold", "steps_a", "steps_b",
-                    (F.col("steps_a") / F.greatest(F.col("steps_b"), F.lit(1))).cast("double").alias("speedup"),
+                    F.when(F.col("steps_b").isNotNull(), F.col("steps_a") / F.greatest(F.col("steps_b"), F.lit(1))).cast("double").alias("speedup"),
                     "area_a", "area_b",
                     ((F.col("area_a") - F.col("area_b")) / F.col("area_a")).alias("area_gain")))

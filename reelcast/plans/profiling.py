@@ -60,7 +60,7 @@ SELECT AVG(a) AS mean_activity, MEDIAN(a) AS median_activity,
 ACTIVITY_HISTOGRAM_SQL = f"""WITH {INTERACTIONS_CTE},
 act AS (SELECT user_id, COUNT(*) AS a FROM inter GROUP BY user_id),
 rng AS (SELECT MIN(a) AS lo, MAX(a) AS hi FROM act),
-binned AS (SELECT CASE WHEN hi = lo THEN 1 ELSE LEAST(80, FLOOR((a - lo) / ((hi - lo) / 80.0)) + 1) END AS bin
+binned AS (SELECT CASE WHEN hi = lo THEN 1 ELSE LEAST(80, FLOOR((a - lo) * 80 / (hi - lo)) + 1) END AS bin
   FROM act, rng),
 counts AS (SELECT bin, COUNT(*) AS users FROM binned GROUP BY bin)
 SELECT b.bin::INTEGER AS bin, lo + (b.bin - 1) * ((hi - lo) / 80.0) AS lower, lo + b.bin * ((hi - lo) / 80.0) AS upper,

@@ -11,6 +11,7 @@ from reelcast.operators import splits
 from reelcast.operators import vectors as vec
 from reelcast.plans.channels import write_candidate_lists
 from reelcast.plans.common import NUMBERED_CTE, load_interactions
+from reelcast.plans.splitting import snapshot_or_build
 from reelcast.session import scratch_path
 from reelcast.sources.tables import read_table
 
@@ -45,17 +46,19 @@ def embed_texts(spark: SparkSession, folder: str, make_encoder=None) -> DataFram
     return items.unionByName(users)
 
 
-def semantic_candidates(spark: SparkSession, folder: str, make_encoder=None, k: int = TOP_K) -> DataFrame:
+def semantic_candidates(spark: SparkSession, folder: str, make_encoder=None, k: int = TOP_K,
+                        snapshot_path: str | None = None) -> DataFrame:
     """Fifty movies per user by cosine of encoded texts; lists and recall are written beside them.
 
     Users need both a history and a held-out movie.  Seen movies are not
-    removed, as the channel ranks the whole catalogue.
+    removed, as the channel ranks the whole catalogue.  The split is that of
+    the snapshot in ``snapshot_path``, which other channels can share; it is
+    built if it is missing.
     """
     root = scratch_path(spark, "semantic")
-    inter = load_interactions(spark, folder)
-    truth = splits.truth_of_last(inter)
-    movies = _movies(spark, folder)
-    train, _ = splits.leave_last_parts(inter)
+    snapshot = snapshot_or_build(spark, folder, snapshot_path or f"{root}/snapshot")
+    train, movies = snapshot["train"], snapshot["movies"]
+    truth = snapshot["test"].select("user_id", "movie_id").join(train.select("user_id").distinct(), "user_id", "left_semi")
     users = encoding.user_text(train, movies).join(truth.select("user_id").distinct(), "user_id", "left_semi")
     item_vecs = vec.unit_vectors(encoding.embed(encoding.item_text(movies), "movie_id", make_encoder))
     user_vecs = vec.unit_vectors(encoding.embed(users, "user_id", make_encoder), "user_id")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelcast.functions.text import NO_GENRES, genre_tokens
+from reelcast.functions.text import NO_GENRES, genre_tokens, strip
 
 AGE_GROUPS = [1, 18, 25, 35, 45, 50, 56]  # the profile form's age-group codes
 
@@ -18,7 +18,7 @@ def _title_case(token: F.Column) -> F.Column:
 
 def clean_catalogue(movies: DataFrame) -> DataFrame:
     """Trimmed title, release year from a final '(dddd)', and a clean genre list."""
-    title = F.trim(F.col("title"))
+    title = strip("title")
     year = F.regexp_extract(title, r"\((\d{4})\)$", 1)
     tokens = F.filter(genre_tokens("genres"), lambda t: F.lower(t) != NO_GENRES)
     return movies.select(

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from reelcast.functions.ranking import rank_within
-from reelcast.operators import profile, rerank, training_log
+from reelcast.operators import feature_store, features, profile, rerank, training_log
+from reelcast.sources import catalogue
 
 
 def test_ranks_hold_with_more_columns_and_without_exchange_reuse(spark):
@@ -35,3 +36,37 @@ def test_a_reply_of_any_length_is_read(spark):
     reply = "[" + ", ".join(map(str, range(1, 20_001))) + "]"
     (found,) = spark.createDataFrame([(reply,)], "reply string").select(F.regexp_extract_all("reply", F.lit(rerank.BRACKET_LIST), 0)).first()
     assert found == [reply]
+
+
+def test_statistics_of_no_rows_are_null(spark):
+    none = spark.createDataFrame([], "user_id long, movie_id long, rating float, ts long")
+    (stats,) = profile.interaction_stats(none).collect()
+    assert stats["n_rows"] == 0 and stats["density"] is None and stats["rows_per_user"] is None
+    (balance,) = features.label_balance(none).collect()
+    assert balance["positives"] == 0 and balance["pos_share"] is None
+
+
+def test_users_on_a_bin_edge_fall_into_the_upper_bin(spark):
+    """With activities from 1 to 89, someone 33 above the least stands on the lower edge of bin 31."""
+    inter = spark.sql("SELECT u AS user_id, id AS movie_id, 5 AS rating, 0L AS ts FROM (SELECT explode(array(1L, 34L, 89L)) AS u) JOIN range(89) ON id < u")
+    assert {r["bin"] for r in profile.activity_histogram(inter).where("users > 0").collect()} == {1, 31, 80}
+
+
+def test_only_whole_json_objects_are_records(spark):
+    texts = ['{"age": 30}', ' {"age": 30} ', "{'age': 30}", '{"age": 30} junk', '{"age": 30}, {"age": 31}', '{"age": 30', "[1]", "null", "3", "", None, "{}"]
+    found = spark.createDataFrame([(k, t) for k, t in enumerate(texts)], "k int, payload string").where(feature_store.json_object("payload").isNotNull())
+    assert {r["k"] for r in found.collect()} == {0, 1, 11}
+    writes = spark.createDataFrame([(1, "feature:user:7", "json", {}, "{'age': 30}", None)], "record_id long, key string, encoding string, fields map<string,string>, payload string, written_at timestamp")
+    (user,) = feature_store.lookup_users(spark.createDataFrame([(7,)], "user_id long"), writes).collect()
+    assert (user["age"], user["source"]) == (25, "default")
+
+
+def test_titles_and_genres_lose_all_white_space_around_them(spark):
+    (movie,) = catalogue.clean_catalogue(spark.createDataFrame([(1, "\t Heat (1995)\r\n", "\tdrama | Crime\n")], "movie_id long, title string, genres string")).collect()
+    assert (movie["title"], movie["year"], movie["genres"]) == ("Heat (1995)", 1995, ["Drama", "Crime"])
+
+
+def test_no_speed_up_without_the_second_run(spark):
+    log = spark.sql("SELECT 'din_full' AS run, CAST(id AS INT) AS step, 'loss' AS metric, 9.0D - id AS value, timestamp_seconds(id) AS logged_at FROM range(9)")
+    (row,) = training_log.convergence(log).collect()
+    assert row["speedup"] is None
