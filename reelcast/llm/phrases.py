@@ -25,8 +25,8 @@ from reelcast.sources.tables import read_table
 _KIND = np.zeros(256, np.uint8)  # 1: blank between words, 2: end of a piece of text
 _KIND[[0x20, 0x09]] = 1
 _KIND[[*b".,;:!?", *range(0x0A, 0x0E)]] = 2
-_SHARD_WORDS = 1 << 21
-_RANGE_PATHS = 1 << 21
+_SHARD_WORDS = 1 << 20
+_RANGE_PATHS = 1 << 20
 _SAMPLE = 64  # of texts, and of each one's words: enough to cut ranges of like size
 
 
@@ -134,7 +134,7 @@ def phrase_counts(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
     """
     ship_package(docs.sparkSession)
     texts = docs.select(F.coalesce(F.col(lang_col).cast("string"), F.lit("und")).alias("lang"), F.col(text_col).alias("text"))
-    splits = docs.sparkSession.sparkContext.broadcast(_splits(texts, range_paths))  # one row for each two million phrases
+    splits = docs.sparkSession.sparkContext.broadcast(_splits(texts, range_paths))  # one row for each million phrases
 
     def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, found in _shards(batches, shard_words):
