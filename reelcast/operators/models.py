@@ -60,31 +60,3 @@ def dice(df: DataFrame, col: str, means: list[float], variances: list[float], al
         return (p * xd + (1.0 - p) * F.lit(float(alpha)) * xd).cast(out_type)
 
     return df.withColumn(col, F.when(F.col(col).isNotNull(), F.transform(col, act)))
-
-
-def fm_score(rows: DataFrame, keys: list[str], fields: dict[str, str], weights: DataFrame,
-             intercept: float, unseen: str = "<unseen>") -> DataFrame:
-    """Score one-hot rows with factorization-machine weight tables, without Python.
-
-    ``fields`` maps a field name to the row column holding its value;
-    ``weights`` has (field, value, linear, factors).  A value missing from
-    the table takes the field's ``unseen`` row.  logit = intercept + sum of
-    linear weights + 0.5 * sum_d((sum_i v_id)^2 - sum_i v_id^2); prob is its
-    sigmoid.  Output: the keys, logit, prob.
-    """
-    pairs = F.array(*[F.struct(F.lit(f).alias("field"), F.col(c).cast("string").alias("value"))
-                      for f, c in fields.items()])
-    cells = rows.select(*keys, F.explode(pairs).alias("_p")).select(*keys, "_p.field", "_p.value")
-    known = weights.select("field", "value").withColumn("_known", F.lit(True))
-    looked = (cells.join(known, ["field", "value"], "left")
-              .withColumn("value", F.when(F.col("_known"), F.col("value")).otherwise(F.lit(unseen)))
-              .drop("_known")
-              .join(weights, ["field", "value"], "left"))
-    linear = looked.groupBy(*keys).agg(F.sum(F.coalesce("linear", F.lit(0.0))).alias("_lin"))
-    dims = (looked.where(F.col("factors").isNotNull())
-            .select(*keys, F.posexplode("factors").alias("_d", "_v"))
-            .groupBy(*keys, "_d").agg(F.sum("_v").alias("_s"), F.sum(F.col("_v") * F.col("_v")).alias("_q"))
-            .groupBy(*keys).agg((0.5 * F.sum(F.col("_s") * F.col("_s") - F.col("_q"))).alias("_pair")))
-    logit = F.lit(float(intercept)) + F.col("_lin") + F.coalesce(F.col("_pair"), F.lit(0.0))
-    return (linear.join(dims, keys, "left")
-            .select(*keys, logit.alias("logit"), (1.0 / (1.0 + F.exp(-logit))).alias("prob")))
