@@ -65,6 +65,22 @@ def test_similar_documents_match_all_pairs(spark, monkeypatch, light_group):
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found.collect()} == similar_groups(texts, 4, 85)
 
 
+def test_few_bytes_are_kept_for_copies_and_lone_ngrams(spark, monkeypatch):
+    """Prefixes and parity bits are written once per document, not again for every distinct set."""
+    written = {}
+
+    def noted(df, name):
+        written.setdefault(name, df.columns)
+        return stored(df, name)
+
+    stored = ngram_join.stored
+    monkeypatch.setattr(ngram_join, "stored", noted)
+    texts = near_copies(3)
+    found = ngram_join.link_similar(frame(spark, list(texts.items())))
+    assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found.collect()} == similar_groups(texts, 4, 85)
+    assert [name for name, columns in written.items() if {"prefix", "parity"} & set(columns)] == ["signatures"]
+
+
 def test_near_copies_match_all_pairs(spark):
     texts = dict(ODD) | near_copies(2)
     found = superminhash.link_near_copies(frame(spark, list(texts.items())).selectExpr("*", "1 as n", "2 as id"), percent=85).collect()
