@@ -183,7 +183,7 @@ def link_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     bands = bands.groupBy("size", "members", "members2").agg(F.min(F.struct("band", "partner")).alias("b")).select("b.band", "b.partner")
     shared = stored(rows.join(bands, "band"), "shared-bands")
 
-    star = shared.where("id != partner").select(F.least("id", "partner").alias("a"), F.greatest("id", "partner").alias("b"))
+    star = shared.where("id != partner").select(F.col("partner").alias("a"), F.col("id").alias("b"))
     links = stored(_forest(similar_pairs(star, texts, size, percent)), "links-to-partners")
     known = components(links)
     members = shared.join(known, shared["id"] == known["node"], "left").select(

@@ -81,6 +81,24 @@ def test_few_bytes_are_kept_for_copies_and_lone_ngrams(spark, monkeypatch):
     assert [name for name, columns in written.items() if {"prefix", "parity"} & set(columns)] == ["signatures"]
 
 
+def test_connected_documents_are_not_compared_again(spark, monkeypatch):
+    """Of all pairs within a group of near copies, few whole sets are sent and compared."""
+    compared = []
+
+    def counted(pairs, *rest):
+        compared.append(pairs.count())
+        return similar_pairs(pairs, *rest)
+
+    similar_pairs = ngram_join.similar_pairs
+    monkeypatch.setattr(ngram_join, "similar_pairs", counted)
+    texts = near_copies(4, families=2, copies=20, words=400)
+    pairs = frame(spark, [(a, b) for a in texts for b in texts if a < b and (a < 120) == (b < 120)], "a long, b long")
+    links = ngram_join._links_by_rounds(pairs, pairs.limit(0), frame(spark, list(texts.items())).toDF("id", "text"), 4, 85)
+    found = {r["node"]: r["component"] for r in ngram_join.components(links).collect()}
+    assert {k: found.get(k, k) for k in texts} == {k: v[1] for k, v in similar_groups(texts, 4, 85).items()}
+    assert sum(compared) < pairs.count() / 3
+
+
 def test_near_copies_match_all_pairs(spark):
     texts = dict(ODD) | near_copies(2)
     found = superminhash.link_near_copies(frame(spark, list(texts.items())).selectExpr("*", "1 as n", "2 as id"), percent=85).collect()
