@@ -52,3 +52,10 @@ def test_negatives_repeat_exactly(spark):
     first = sorted(sample_negatives(positives, inter, seed=3).collect())
     again = sorted(sample_negatives(positives, inter, seed=3).collect())
     assert first == again
+
+
+def test_only_the_movie_numbers_are_written(spark):
+    inter, _ = _interactions(spark)
+    positives = spark.createDataFrame([(2, 1, 10), (3, 2, 11)], "user_id long, target_movie_id long, ts long")
+    files = sample_negatives(positives, inter).inputFiles()
+    assert files and all("/movie-numbers-" in f for f in files)
