@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import numpy as np
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 
 from conftest import data_folder
 from reelcast.plans import din, history, reranking, samples
+from reelcast.session import scratch_path
 
 
 @pytest.fixture(scope="module")
@@ -140,6 +144,14 @@ def test_training_sample_laws(spark):
     assert not out[out.split != "train"].cropped.any()
 
 
+def test_rows_of_a_sample_are_stored_next_to_each_other(spark):
+    keys = ["user_id", "ts", "target_movie_id", "rating"]
+    for file in samples.build_training_samples(spark, data_folder("sf0.001")).inputFiles():
+        rows = pd.read_parquet(file.removeprefix("file://"), columns=keys, partitioning=None)
+        starts = (rows != rows.shift()).any(axis=1)
+        assert starts.sum() == len(rows.drop_duplicates()) == len(rows) / 5
+
+
 def test_din_scores_use_the_searched_histories(spark):
     folder = data_folder("sf0.01")
     scores = din.score_din_models(spark, folder).toPandas()
