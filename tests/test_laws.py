@@ -152,6 +152,15 @@ def test_rows_of_a_sample_are_stored_next_to_each_other(spark):
         assert starts.sum() == len(rows.drop_duplicates()) == len(rows) / 5
 
 
+@pytest.mark.parametrize("job", [samples.augmentation_stats])
+def test_histories_are_not_written_on_the_way(spark, monkeypatch, job):
+    paths = []
+    monkeypatch.setattr(samples, "scratch_path", lambda *a: paths.append(scratch_path(*a)) or paths[-1])
+    job(spark, data_folder("sf0.001")).count()
+    files = [f for p in paths for f in Path(p.removeprefix("file:")).rglob("*.parquet")]
+    assert files and not any("hist_movie" in pq.read_schema(f).names for f in files)
+
+
 def test_din_scores_use_the_searched_histories(spark):
     folder = data_folder("sf0.01")
     scores = din.score_din_models(spark, folder).toPandas()
