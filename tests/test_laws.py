@@ -152,7 +152,7 @@ def test_rows_of_a_sample_are_stored_next_to_each_other(spark):
         assert starts.sum() == len(rows.drop_duplicates()) == len(rows) / 5
 
 
-@pytest.mark.parametrize("job", [samples.augmentation_stats])
+@pytest.mark.parametrize("job", [samples.augmentation_stats, samples.write_samples_flat])
 def test_histories_are_not_written_on_the_way(spark, monkeypatch, job):
     paths = []
     monkeypatch.setattr(samples, "scratch_path", lambda *a: paths.append(scratch_path(*a)) or paths[-1])
