@@ -1,8 +1,8 @@
 """Vector retrieval as table jobs: unit vectors, exhaustive and inverted-file top-k search.
 
 Similarity is the inner product of unit vectors (cosine).  Search never
-emits all pairs as rows: queries and items are cut into blocks of at most
-``block_rows`` vectors, each (query block, item block) pair is cogrouped into
+emits all pairs as rows: queries and items are cut into blocks of bounded
+size, each (query block, item block) pair is cogrouped into
 one task that multiplies the two matrices with NumPy and keeps only its local
 top k per query, and a last step keeps the best k of those per query.  The
 work of an exhaustive search grows with the square of the catalogue by
@@ -26,6 +26,7 @@ from reelcast.session import ship_package
 
 TIE_DECIMALS = 12
 DEFAULT_BLOCK_ROWS = 2048
+_SCORES = 1 << 22
 
 
 def l2_normalize(df: DataFrame, col: str = "vector", out_type: str = "float") -> DataFrame:
@@ -58,26 +59,27 @@ def _local_top_k(k: int, exclude_self: bool):
         if len(q) == 0 or len(items) == 0:
             return empty
         qm, im = _matrix(q["vector"]), _matrix(items["vector"])
-        scores = qm @ im.T
         qids = q["qid"].to_numpy(dtype=np.int64)
         iids = items["iid"].to_numpy(dtype=np.int64)
-        if exclude_self:
-            scores[qids[:, None] == iids[None, :]] = -np.inf
-        keyed = np.round(scores, TIE_DECIMALS)
         out_q, out_i, out_s = [], [], []
-        for r in range(len(qids)):
-            row = keyed[r]
-            valid = np.isfinite(row)
-            if not valid.any():
-                continue
-            take = min(k, int(valid.sum()))
-            cut = np.partition(row[valid], -take)[-take]
-            cand = np.nonzero(valid & (row >= cut))[0]
-            order = np.lexsort((iids[cand], -row[cand]))[:take]
-            sel = cand[order]
-            out_q.append(np.full(len(sel), qids[r]))
-            out_i.append(iids[sel])
-            out_s.append(scores[r, sel])
+        step = max(1, _SCORES // len(iids))  # only so many scores are held at a time
+        for start in range(0, len(qids), step):
+            ids = qids[start:start + step]
+            scores = qm[start:start + step] @ im.T
+            if exclude_self:
+                scores[ids[:, None] == iids[None, :]] = -np.inf
+            scores[~np.isfinite(scores)] = -np.inf
+            take = min(k, len(iids))
+            cuts = np.partition(scores, -take, axis=1)[:, -take]
+            for r, cut in enumerate(cuts):
+                # rounding keeps the order, so only scores close to the cut or above it can be kept
+                cand = np.flatnonzero((scores[r] >= cut - 2 * 10.0 ** -TIE_DECIMALS - abs(cut) * 1e-14)
+                                      if np.isfinite(cut) else np.isfinite(scores[r]))
+                keyed = np.round(scores[r, cand], TIE_DECIMALS)
+                sel = cand[np.lexsort((iids[cand], -keyed))[:take]]
+                out_q.append(np.full(len(sel), ids[r]))
+                out_i.append(iids[sel])
+                out_s.append(scores[r, sel])
         if not out_q:
             return empty
         return pd.DataFrame({"qid": np.concatenate(out_q), "iid": np.concatenate(out_i),
@@ -92,6 +94,10 @@ def block_top_k(queries: DataFrame, items: DataFrame, k: int = 10, group_col: st
     ``queries`` has (qid, vector[, group]) and ``items`` (iid, vector[, group]);
     without ``group_col`` every query searches all items.  A query may appear
     in several groups (its probed lists).  Output: qid, rank 1..k, iid, score.
+
+    Each side is copied once for every block of the other, so blocks grow with
+    the group: an eighth of it, from ``block_rows`` to 16 times that for
+    queries and 32 times that for items.
     """
     ship_package(queries.sparkSession)
     g = group_col or "_grp"
@@ -103,9 +109,11 @@ def block_top_k(queries: DataFrame, items: DataFrame, k: int = 10, group_col: st
     n_items = items.groupBy(g).agg(F.count(F.lit(1)).alias("_ni"))
     n_queries = queries.groupBy(g).agg(F.count(F.lit(1)).alias("_nq"))
     # one row per group: the number of item and query blocks of the group
-    blocks = (n_items.join(n_queries, g)
-              .select(g, F.ceil(F.col("_ni") / F.lit(block_rows)).cast("int").alias("_ib"),
-                      F.ceil(F.col("_nq") / F.lit(block_rows)).cast("int").alias("_qb")))
+    def count_of(rows: str, most: int) -> F.Column:
+        size = F.least(F.greatest(F.lit(block_rows), F.ceil(F.col(rows) / 8)), F.lit(most * block_rows))
+        return F.ceil(F.col(rows) / size).cast("int")
+
+    blocks = n_items.join(n_queries, g).select(g, count_of("_ni", 32).alias("_ib"), count_of("_nq", 16).alias("_qb"))
     item_blocks = (items.join(blocks, g)
                    .withColumn("_i", F.pmod(F.xxhash64("iid"), F.col("_ib")).cast("int"))
                    .withColumn("_q", F.explode(F.sequence(F.lit(0), F.col("_qb") - 1)))
@@ -119,7 +127,7 @@ def block_top_k(queries: DataFrame, items: DataFrame, k: int = 10, group_col: st
              .applyInPandas(lambda q, i: _local_top_k(k, exclude_self)(q, i),
                             "qid long, iid long, score double"))
     best = Window.partitionBy("qid").orderBy(F.round("score", TIE_DECIMALS).desc(), "iid")
-    return (local.dropDuplicates(["qid", "iid"])
+    return (local.repartition("qid").dropDuplicates(["qid", "iid"])  # one shuffle serves both steps
             .withColumn("rank", F.row_number().over(best))
             .where(F.col("rank") <= k)
             .select("qid", F.col("rank").cast("int").alias("rank"), "iid", "score"))
