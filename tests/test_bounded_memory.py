@@ -1,4 +1,4 @@
-"""Python memory of block search follows fixed parts, not the size of a block."""
+"""Python memory of block search and attention follows fixed parts, not the size of a block or batch."""
 
 from __future__ import annotations
 
@@ -6,8 +6,10 @@ import tracemalloc
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 
 from reelcast.operators.vectors import _local_top_k
+from reelcast.plans.din import VECTOR_DIM, interest_of
 
 
 def _peak_mb(run) -> float:
@@ -24,3 +26,17 @@ def test_search_holds_few_scores_at_a_time():
     queries = pd.DataFrame({"qid": np.arange(4096), "vector": list(rng.normal(size=(4096, 4)))})
     items = pd.DataFrame({"iid": np.arange(8192), "vector": list(rng.normal(size=(8192, 4)))})
     assert _peak_mb(lambda: _local_top_k(5, False)(queries, items)) < 200  # all scores take 268 MB
+
+
+def test_attention_sees_few_rows_at_a_time():
+    rows, length = 2000, 50
+    values = pa.array(np.ones(rows * length * VECTOR_DIM, np.float32))
+    vectors = pa.ListArray.from_arrays(pa.array(np.arange(0, len(values) + 1, VECTOR_DIM, dtype=np.int32)), values)
+    keys = pa.ListArray.from_arrays(pa.array(np.arange(0, rows * length + 1, length, dtype=np.int32)), vectors)
+    ids = pa.array(np.arange(rows))
+    batch = pa.RecordBatch.from_arrays([ids, ids.cast(pa.int32()), ids, ids, vectors[:rows], keys],
+                                       names=["list_id", "rank", "user_id", "movie_id", "query", "keys"])
+    layers = [np.ones(s) for s in ((4 * VECTOR_DIM, 80), (80, 40), (40, 1))]
+    found = []
+    assert _peak_mb(lambda: found.extend(interest_of([batch], layers))) < 150  # all inputs of attention take 205 MB
+    assert sum(map(len, found)) == rows
