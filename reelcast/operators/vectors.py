@@ -52,15 +52,33 @@ def _matrix(series: pd.Series) -> np.ndarray:
     return np.stack([np.asarray(x, dtype=np.float64) for x in series])
 
 
+def _positions(gone: pd.DataFrame, qids: np.ndarray, iids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Row and column of every score that doesn't count, by row: ``gone`` holds a query's ``seen`` items."""
+    if len(gone) == 0:
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    places = []
+    for ids, wanted in ((qids, np.repeat(gone["qid"].to_numpy(), gone["seen"].map(len))), (iids, np.concatenate(gone["seen"].to_list()))):
+        order = np.argsort(ids)
+        at = np.minimum(np.searchsorted(ids[order], wanted), len(ids) - 1)
+        places.append(np.where(ids[order[at]] == wanted, order[at], -1))
+    found = (places[0] >= 0) & (places[1] >= 0)
+    rows, columns = places[0][found], places[1][found]
+    order = np.argsort(rows)
+    return rows[order], columns[order]
+
+
 def _local_top_k(k: int, exclude_self: bool):
     def run(q: pd.DataFrame, items: pd.DataFrame) -> pd.DataFrame:
         empty = pd.DataFrame({"qid": pd.Series([], dtype="int64"), "iid": pd.Series([], dtype="int64"),
                               "score": pd.Series([], dtype="float64")})
+        gone = q[q["seen"].notna()]
+        q = q[q["seen"].isna()]
         if len(q) == 0 or len(items) == 0:
             return empty
         qm, im = _matrix(q["vector"]), _matrix(items["vector"])
         qids = q["qid"].to_numpy(dtype=np.int64)
         iids = items["iid"].to_numpy(dtype=np.int64)
+        gone_q, gone_i = _positions(gone, qids, iids)
         out_q, out_i, out_s = [], [], []
         step = max(1, _SCORES // len(iids))  # only so many scores are held at a time
         for start in range(0, len(qids), step):
@@ -68,6 +86,8 @@ def _local_top_k(k: int, exclude_self: bool):
             scores = qm[start:start + step] @ im.T
             if exclude_self:
                 scores[ids[:, None] == iids[None, :]] = -np.inf
+            here = slice(*np.searchsorted(gone_q, [start, start + step]))
+            scores[gone_q[here] - start, gone_i[here]] = -np.inf
             scores[~np.isfinite(scores)] = -np.inf
             take = min(k, len(iids))
             cuts = np.partition(scores, -take, axis=1)[:, -take]
@@ -88,12 +108,13 @@ def _local_top_k(k: int, exclude_self: bool):
 
 
 def block_top_k(queries: DataFrame, items: DataFrame, k: int = 10, group_col: str | None = None,
-                exclude_self: bool = True, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+                exclude_self: bool = True, block_rows: int = DEFAULT_BLOCK_ROWS, seen: DataFrame | None = None) -> DataFrame:
     """For each query, the ``k`` items of its group with the largest inner product.
 
     ``queries`` has (qid, vector[, group]) and ``items`` (iid, vector[, group]);
     without ``group_col`` every query searches all items.  A query may appear
-    in several groups (its probed lists).  Output: qid, rank 1..k, iid, score.
+    in several groups (its probed lists).  Items that a query has in ``seen``
+    (qid, iid) are left out.  Output: qid, rank 1..k, iid, score.
 
     Each side is copied once for every block of the other, so blocks grow with
     the group: an eighth of it, from ``block_rows`` to 16 times that for
@@ -121,7 +142,13 @@ def block_top_k(queries: DataFrame, items: DataFrame, k: int = 10, group_col: st
     query_blocks = (queries.join(blocks, g)
                     .withColumn("_q", F.pmod(F.xxhash64("qid"), F.col("_qb")).cast("int"))
                     .withColumn("_i", F.explode(F.sequence(F.lit(0), F.col("_ib") - 1)))
-                    .select(g, "_i", "_q", "qid", F.col("_qv").alias("vector")))
+                    .select(g, "_i", "_q", "qid", F.col("_qv").alias("vector"), F.lit(None).cast("array<bigint>").alias("seen")))
+    if seen is not None:  # each pair goes only to the block that compares it
+        gone = (seen.crossJoin(F.broadcast(blocks)) if group_col is None else seen.join(queries.select("qid", g).distinct(), "qid").join(blocks, g))
+        gone = (gone.select(g, F.pmod(F.xxhash64("iid"), F.col("_ib")).cast("int").alias("_i"),
+                            F.pmod(F.xxhash64("qid"), F.col("_qb")).cast("int").alias("_q"), "qid", "iid")
+                .groupBy(g, "_i", "_q", "qid").agg(F.collect_set("iid").alias("seen")))
+        query_blocks = query_blocks.unionByName(gone, allowMissingColumns=True)
     local = (query_blocks.groupBy(g, "_i", "_q")
              .cogroup(item_blocks.groupBy(g, "_i", "_q"))
              .applyInPandas(lambda q, i: _local_top_k(k, exclude_self)(q, i),
@@ -182,38 +209,6 @@ def fit_centroids(unit: DataFrame, nlist: int = 100, seed: int = 42, max_iter: i
 
 def top_k_unseen(queries: DataFrame, items: DataFrame, seen: DataFrame, k: int, root: str,
                  block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
-    """Exact top ``k`` items per query among those not in ``seen`` (qid, iid).
-
-    Search the top ``k2`` (first 2k), drop seen items with an anti-join, and
-    keep the queries that still have ``k`` items (or whose search covered the
-    whole catalogue); the rest search again with ``k2`` four times larger.
-    A query's last search is at most four times its own seen count plus 4k,
-    so no fixed candidate cap is needed.  Rounds are written under ``root``.
-    """
-    spark = queries.sparkSession
-    n_items = items.count()
-    pending = queries
-    found: list[str] = []
-    depth, r = 2 * k, 0
-    while True:
-        top = block_top_k(pending, items, depth, exclude_self=False, block_rows=block_rows)
-        unseen = top.join(seen, ["qid", "iid"], "left_anti")
-        enough = (unseen.groupBy("qid").agg(F.count(F.lit(1)).alias("_n"))
-                  .where((F.col("_n") >= k) | F.lit(depth >= n_items)).select("qid"))
-        done = unseen.join(enough, "qid", "left_semi") if depth < n_items else unseen
-        path = f"{root}/round{r}"
-        done.write.mode("errorifexists").parquet(path)
-        found.append(path)
-        if depth >= n_items:
-            break
-        pending = pending.join(spark.read.parquet(path).select("qid").distinct(), "qid", "left_anti")
-        pending.write.mode("errorifexists").parquet(f"{root}/pending{r}")
-        pending = spark.read.parquet(f"{root}/pending{r}")
-        if pending.isEmpty():
-            break
-        depth, r = depth * 4, r + 1
-    best = Window.partitionBy("qid").orderBy(F.round("score", TIE_DECIMALS).desc(), "iid")
-    return (spark.read.parquet(*found)
-            .withColumn("rank", F.row_number().over(best))
-            .where(F.col("rank") <= k)
-            .select("qid", F.col("rank").cast("int").alias("rank"), "iid", "score"))
+    """Exact top ``k`` items per query (one row each) among those not in ``seen`` (qid, iid), written under ``root``."""
+    block_top_k(queries, items, k, exclude_self=False, block_rows=block_rows, seen=seen).write.mode("errorifexists").parquet(f"{root}/top")
+    return queries.sparkSession.read.parquet(f"{root}/top")

@@ -22,12 +22,15 @@ TOP_K = 50
 
 def fit_als(matrix: DataFrame, rank: int = RANK, reg: float = REG, iterations: int = ITERATIONS,
             alpha: float = ALPHA, seed: int = SEED):
-    """Implicit-feedback ALS on the long-form matrix (user_idx, item_idx, value)."""
+    """Implicit-feedback ALS on the long-form matrix (user_idx, item_idx, value).
+
+    A checkpoint lets Spark drop the shuffles of all iterations before it, so there is one in each.
+    """
     from pyspark.ml.recommendation import ALS
 
     als = ALS(rank=rank, regParam=reg, maxIter=iterations, alpha=alpha, seed=seed, implicitPrefs=True,
               userCol="user_idx", itemCol="item_idx", ratingCol="value", nonnegative=False,
-              coldStartStrategy="drop", checkpointInterval=5)
+              coldStartStrategy="drop", checkpointInterval=1)
     return als.fit(matrix)
 
 

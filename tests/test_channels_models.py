@@ -96,6 +96,17 @@ def test_top_k_unseen_equals_brute_force(spark):
         assert list(got[got.qid == u].sort_values("rank").iid) == allowed
 
 
+def test_top_k_unseen_keeps_only_what_it_returns(spark):
+    """Lists stay short on disk, also for users who have seen the best items."""
+    q = spark.createDataFrame([(u, [1.0, u / 100]) for u in range(20)], "qid long, vector array<double>")
+    it = spark.createDataFrame([(i, [float(i), 1.0]) for i in range(100)], "iid long, vector array<double>")
+    seen = spark.createDataFrame([(u, i) for u in range(20) for i in range(40 + u, 100)], "qid long, iid long")
+    root = scratch_path(spark, "test-unseen")
+    got = vec.top_k_unseen(q, it, seen, 5, root)
+    assert {(r.qid, r.rank): r.iid for r in got.collect()} == {(u, r): 40 + u - r for u in range(20) for r in range(1, 6)}
+    assert spark.read.option("recursiveFileLookup", "true").parquet(root).count() == 100
+
+
 def test_semantic_channel_lists(spark):
     folder = data_folder("sf0.001")
     found = semantic.semantic_candidates(spark, folder).toPandas()
