@@ -71,8 +71,8 @@ def _local_top_k(k: int, exclude_self: bool):
     def run(q: pd.DataFrame, items: pd.DataFrame) -> pd.DataFrame:
         empty = pd.DataFrame({"qid": pd.Series([], dtype="int64"), "iid": pd.Series([], dtype="int64"),
                               "score": pd.Series([], dtype="float64")})
-        gone = q[q["seen"].notna()]
-        q = q[q["seen"].isna()]
+        has_seen = q["seen"].notna() if "seen" in q else np.zeros(len(q), bool)  # such rows hold seen items, not a vector
+        gone, q = q[has_seen], q[~has_seen]
         if len(q) == 0 or len(items) == 0:
             return empty
         qm, im = _matrix(q["vector"]), _matrix(items["vector"])
